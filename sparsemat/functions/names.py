@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Operand and result base names (less any .txt suffix); shape read from the right.
 OPERAND_NAME = r"^([LR])_matrix_(.+)_([0-9]+)_([0-9]+)$"
 RESULT_NAME = r"^result_(.+_X_.+)_([0-9]+)_([0-9]+)$"
+# Both forms in one pattern: groups are side, operand name, result name, rows, cols.
+MATRIX_NAME = r"^(?:([LR])_matrix_(.+)|result_(.+_X_.+))_([0-9]+)_([0-9]+)$"
 
 
 def _positive(digits: Column) -> Column:
@@ -27,30 +29,20 @@ def parse_matrix_name(base: Column) -> Column:
     and NULL for results. Prefixes are case-sensitive and both sizes must be
     positive integers.
     """
-    is_operand = base.rlike(OPERAND_NAME)
-    is_result = base.rlike(RESULT_NAME)
-    op_rows = _positive(F.regexp_extract(base, OPERAND_NAME, 3))
-    op_cols = _positive(F.regexp_extract(base, OPERAND_NAME, 4))
-    res_rows = _positive(F.regexp_extract(base, RESULT_NAME, 2))
-    res_cols = _positive(F.regexp_extract(base, RESULT_NAME, 3))
-    operand = F.struct(
-        F.lit("operand").alias("kind"),
-        F.regexp_extract(base, OPERAND_NAME, 1).alias("side"),
-        F.regexp_extract(base, OPERAND_NAME, 2).alias("name"),
-        op_rows.alias("n_rows"),
-        op_cols.alias("n_cols"),
-    )
-    result = F.struct(
-        F.lit("result").alias("kind"),
-        F.lit(None).cast("string").alias("side"),
-        F.regexp_extract(base, RESULT_NAME, 1).alias("name"),
-        res_rows.alias("n_rows"),
-        res_cols.alias("n_cols"),
-    )
-    return (
-        F.when(is_operand & op_rows.isNotNull() & op_cols.isNotNull(), operand)
-        .when(is_result & res_rows.isNotNull() & res_cols.isNotNull(), result)
+    side = F.regexp_extract(base, MATRIX_NAME, 1)
+    rows = _positive(F.regexp_extract(base, MATRIX_NAME, 4))
+    cols = _positive(F.regexp_extract(base, MATRIX_NAME, 5))
+    is_operand = side != F.lit("")
+    parsed = F.struct(
+        F.when(is_operand, F.lit("operand")).otherwise(F.lit("result")).alias("kind"),
+        F.when(is_operand, side).alias("side"),
+        F.when(is_operand, F.regexp_extract(base, MATRIX_NAME, 2))
+        .otherwise(F.regexp_extract(base, MATRIX_NAME, 3))
+        .alias("name"),
+        rows.alias("n_rows"),
+        cols.alias("n_cols"),
     )
+    return F.when(base.rlike(MATRIX_NAME) & rows.isNotNull() & cols.isNotNull(), parsed)
 
 
 def base_name(path: Column) -> Column:

@@ -6,7 +6,7 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
@@ -41,14 +41,15 @@ def is_blank(line: Column) -> Column:
     return ascii_trim(line) == F.lit("")
 
 
-def line_status(line: Column, n_rows: Column, n_cols: Column) -> Column:
-    """Outcome of checking one line against a matrix shape.
+def line_status(line: Column, n_rows: Column, n_cols: Column, i: Column, j: Column, v: Column) -> Column:
+    """Outcome of checking one line against a matrix shape, given its parsed fields.
 
     ``blank`` (only white space), ``fields`` (not exactly three TAB fields),
     ``number`` (a field is not a 64-bit integer), ``shape`` (an index outside
     ``1..n_rows`` x ``1..n_cols``), else ``valid``. The first failing rule wins.
+    Pass the parsed fields as columns of an earlier projection so each field
+    is parsed once.
     """
-    i, j, v = parsed_fields(line)
     return (
         F.when(is_blank(line), F.lit("blank"))
         .when(F.size(entry_fields(line)) != 3, F.lit("fields"))
@@ -69,3 +70,16 @@ def format_entry(i: Column, j: Column, v: Column) -> Column:
 def render_dense(vals: Column) -> Column:
     """Render an array of numbers like the dense viewer: ``[7, 9, 10]``."""
     return F.concat(F.lit("["), F.array_join(F.transform(vals, lambda x: x.cast("string")), ", "), F.lit("]"))
+
+
+def fenced(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add computed columns that later filters cannot be rewritten in terms of.
+
+    Predicate pushdown substitutes a column's defining expression into every
+    filter and join condition below it; for the wide parsing expressions used
+    here that duplicates them many times over and overflows generated code.
+    Emitting the columns from a one-row generator keeps them as plain
+    attributes, so filters on them stay above this point and each expression
+    is evaluated once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

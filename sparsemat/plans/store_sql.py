@@ -99,10 +99,3 @@ SELECT l.matrix_id AS left_id, r.matrix_id AS right_id, l.n_rows, r.n_cols,
   'result_' || l.name || '_X_' || r.name || '_' || l.n_rows || '_' || r.n_cols AS result_name
 FROM matrices l JOIN matrices r ON l.n_cols = r.n_rows
 """
-
-SQUARE_SELF_PRODUCTS = "WITH" + ENTRIES + """,
-sq AS (SELECT matrix_id FROM matrices WHERE n_rows = n_cols)
-SELECT a.matrix_id, a.i, b.j, CAST(SUM(CAST(a.v AS HUGEINT) * b.v) AS DECIMAL(38,0)) AS v
-FROM entries a JOIN entries b ON a.matrix_id = b.matrix_id AND a.j = b.i
-WHERE a.matrix_id IN (SELECT matrix_id FROM sq)
-GROUP BY a.matrix_id, a.i, b.j"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsemat.functions import names
-from sparsemat.functions.text import is_blank, line_status, parsed_fields
+from sparsemat.functions.text import fenced, is_blank, line_status, parsed_fields
 from sparsemat.operators.joins import lookup_join
 
 LOCATION_COLUMNS = ["location", "folder", "kind", "side", "name", "n_rows", "n_cols"]
@@ -27,27 +27,42 @@ def file_locations(files: DataFrame) -> DataFrame:
     """
     path = F.col("path")
     base = names.base_name(path)
-    parent = names.parent_path(path)
-    own = F.when(base.endswith(".txt"), names.parse_matrix_name(names.without_txt(base)))
-    enclosing = names.parse_matrix_name(names.without_txt(names.base_name(parent)))
-    location = F.when(own.isNotNull(), path).when(enclosing.isNotNull(), parent)
-    attrs = F.when(own.isNotNull(), own).otherwise(enclosing)
-    return (
-        files.select("file_id", "path", "n_bytes", "modified_at", location.alias("location"), attrs.alias("a"))
-        .where(F.col("location").isNotNull())
-        .select(
-            "file_id",
-            "path",
-            "n_bytes",
-            "modified_at",
-            "location",
-            names.parent_path(F.col("location")).alias("folder"),
-            "a.kind",
-            "a.side",
-            "a.name",
-            "a.n_rows",
-            "a.n_cols",
-        )
+    # Staged projections keep each parse in its own expression, so code
+    # generation never inlines the name patterns more than once.
+    named = files.select(
+        "file_id",
+        "path",
+        "n_bytes",
+        "modified_at",
+        names.parent_path(path).alias("_parent"),
+        F.when(base.endswith(".txt"), names.without_txt(base)).alias("_own_name"),
+    )
+    parsed = fenced(
+        named,
+        _own=names.parse_matrix_name(F.col("_own_name")),
+        _enc=names.parse_matrix_name(names.without_txt(names.base_name(F.col("_parent")))),
+    )
+    own = F.col("_own").isNotNull()
+    chosen = parsed.select(
+        "file_id",
+        "path",
+        "n_bytes",
+        "modified_at",
+        F.when(own, F.col("path")).when(F.col("_enc").isNotNull(), F.col("_parent")).alias("location"),
+        F.when(own, F.col("_own")).otherwise(F.col("_enc")).alias("a"),
+    )
+    return chosen.where(F.col("location").isNotNull()).select(
+        "file_id",
+        "path",
+        "n_bytes",
+        "modified_at",
+        "location",
+        names.parent_path(F.col("location")).alias("folder"),
+        "a.kind",
+        "a.side",
+        "a.name",
+        "a.n_rows",
+        "a.n_cols",
     )
 
 
@@ -72,10 +87,13 @@ def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     locs = file_locations(files).select("file_id", *LOCATION_COLUMNS)
     joined = lookup_join(distinct_lines(lines).select("file_id", "line_no", "line"), locs, "file_id")
-    status = line_status(F.col("line"), F.col("n_rows"), F.col("n_cols"))
-    i, j, v = parsed_fields(F.col("line"))
-    valid = status == F.lit("valid")
-    return joined.select(
+    pi, pj, pv = parsed_fields(F.col("line"))
+    parsed = fenced(joined, _i=pi, _j=pj, _v=pv)
+    i, j, v = F.col("_i"), F.col("_j"), F.col("_v")
+    status = line_status(F.col("line"), F.col("n_rows"), F.col("n_cols"), i, j, v)
+    checked = parsed.select("*", status.alias("status"))
+    valid = F.col("status") == F.lit("valid")
+    return checked.select(
         "location",
         "folder",
         "kind",
@@ -83,7 +101,7 @@ def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         "line",
-        status.alias("status"),
+        "status",
         F.when(valid, i).alias("i"),
         F.when(valid, j).alias("j"),
         F.when(valid, v).alias("v"),
