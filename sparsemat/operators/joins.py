@@ -4,8 +4,9 @@ Two situations recur:
 
 * ``lookup_join`` attaches a small keyed table (the matrix registry, the file
   listing, the requested pairs) to a large one. The small side is broadcast
-  only after counting it against ``max_broadcast_rows``; beyond that bound the
-  join is a shuffle join, and adaptive execution splits a skewed partition.
+  only when Spark's size estimate of it is within ``MAX_BROADCAST_BYTES``;
+  beyond that bound the join is a shuffle join, and adaptive execution splits
+  a skewed partition.
 * ``balanced_join`` is the many-to-many join of matrix products (left entries
   meet right entries on the inner index). The work of one key is the number
   of rows it produces, ``n_left * n_right``, so a key that fills most rows of
@@ -23,8 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side that is broadcast to every executor (rows).
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size of a side broadcast to every executor.
+MAX_BROADCAST_BYTES = 256 << 20
 # Output rows one join task should produce for a single key before the key is split.
 ROWS_PER_TASK = 20_000_000
 # Upper bound on the buckets one key is split into.
@@ -33,15 +34,25 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 1_000_000
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan's output; an upper bound for scans, filters, projections and aggregates."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``big`` to a small table, broadcasting it only when its row count is proven small."""
-    if small.count() <= max_broadcast_rows:
+    """Join ``big`` to a small table, broadcasting it only when its estimated size is within the bound.
+
+    Beyond the bound the join is a shuffle join; adaptive execution may still
+    switch to a broadcast once it has measured the real size, and splits a
+    skewed partition of ``big``.
+    """
+    if estimated_bytes(small) <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
@@ -49,10 +60,14 @@ def lookup_join(
 def _salt_counts(left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
+    return _hot_keys(nl.join(nr, keys), keys, rows_per_task)
+
+
+def _hot_keys(counts: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+    """Keys whose output ``_nl * _nr`` exceeds ``rows_per_task``, with their salt count and heavier side."""
     work = F.col("_nl") * F.col("_nr")
     return (
-        nl.join(nr, keys)
-        .where(work > F.lit(rows_per_task))
+        counts.where(work > F.lit(rows_per_task))
         .select(
             *keys,
             F.least(F.ceil(work / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
@@ -66,10 +81,41 @@ def balanced_join(
     right: DataFrame,
     keys: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
+    work_bound: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` that splits keys producing more than ``rows_per_task`` rows."""
+    """Inner equi-join on ``keys`` that splits keys producing more than ``rows_per_task`` rows.
+
+    ``work_bound`` optionally holds, for groups of keys (a prefix such as the
+    pair), an upper bound ``_bound`` on the rows any single key of the group
+    can produce, typically derived from declared shapes. Groups whose bound
+    is within ``rows_per_task`` need no statistics; when no group can exceed
+    it, the statistics job is skipped altogether.
+
+    ``key_counts`` optionally supplies, per join key, upper bounds ``_nl`` and
+    ``_nr`` on the rows each side holds for it (for example counts of raw
+    cells before repeated coordinates are added up); they replace the two
+    aggregations over ``left`` and ``right``, which are usually far costlier
+    to recompute.
+    """
     keys = list(keys)
-    hot = _salt_counts(left, right, keys, rows_per_task)
+    risky = None
+    if work_bound is not None:
+        group = [c for c in work_bound.columns if c != "_bound"]
+        risky = work_bound.where(F.col("_bound") > F.lit(rows_per_task)).select(*group)
+        n_risky = risky.count()
+        if n_risky == 0:
+            return left.join(right, keys)
+        risky = F.broadcast(risky) if n_risky <= MAX_HOT_KEYS else None
+    if key_counts is not None:
+        counts = key_counts if risky is None else key_counts.join(risky, group, "left_semi")
+        hot = _hot_keys(counts, keys, rows_per_task)
+    elif risky is not None:
+        hot = _salt_counts(
+            left.join(risky, group, "left_semi"), right.join(risky, group, "left_semi"), keys, rows_per_task
+        )
+    else:
+        hot = _salt_counts(left, right, keys, rows_per_task)
     n_hot = hot.count()
     if n_hot == 0 or n_hot > MAX_HOT_KEYS:
         # No hot key, or too many to broadcast their salt counts: adaptive

@@ -42,6 +42,13 @@ def right_operand(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return entries.select(*keys, F.col("i").alias("k"), "j", F.col("v").alias("vb"))
 
 
+def _bound(shapes: DataFrame | None, keys: Sequence[str], work: Column) -> DataFrame | None:
+    """Per-group upper bound on one join key's output rows, from declared shapes (``n_rows``, ``n_cols``)."""
+    if shapes is None:
+        return None
+    return shapes.select(*keys, work.alias("_bound"))
+
+
 def _exact(x: Column | str) -> Column:
     return (F.col(x) if isinstance(x, str) else x).cast(DEC)
 
@@ -56,10 +63,25 @@ def _check_length(length: int | Column) -> None:
         raise ValueError("block and chunk lengths must be at least 1")
 
 
-def partial_products(a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Every term ``A(i,k) * B(k,j)``: the inner equi-join on ``k``. Columns ``keys + [i, k, j, v]``."""
+def partial_products(
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    shapes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Every term ``A(i,k) * B(k,j)``: the inner equi-join on ``k``. Columns ``keys + [i, k, j, v]``.
+
+    ``shapes`` (``keys + [n_rows, n_cols]``: rows of A, columns of B) bounds
+    the terms one inner index can produce, so the skew check runs only for
+    groups large enough to need it; ``key_counts`` (``keys + [k, _nl, _nr]``,
+    upper bounds of the entries per inner index on each side) replaces the
+    statistics pass over the operands.
+    """
     keys = list(keys)
-    joined = balanced_join(a, b, keys + ["k"], rows_per_task)
+    bound = _bound(shapes, keys, F.col("n_rows") * F.col("n_cols"))
+    joined = balanced_join(a, b, keys + ["k"], rows_per_task, bound, key_counts)
     return joined.select(*keys, "i", "k", "j", (_exact("va") * _exact("vb")).alias("v"))
 
 
@@ -72,11 +94,19 @@ def matmul_element_by_element(a: DataFrame, b: DataFrame, keys: Sequence[str], *
     return _sum_cells(partial_products(a, b, keys, **kw), keys)
 
 
-def scaled_rows(a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def scaled_rows(
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    shapes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Row ``k`` of B scaled by each entry ``A(i,k)``: ``keys + [i, k, vec]`` with ``vec: j -> A(i,k)*B(k,j)``."""
     keys = list(keys)
     rows = b.groupBy(*keys, "k").agg(F.map_from_entries(F.collect_list(F.struct("j", "vb"))).alias("_row"))
-    joined = balanced_join(a, rows, keys + ["k"], rows_per_task)
+    counts = None if key_counts is None else key_counts.select(*keys, "k", "_nl", F.lit(1).alias("_nr"))
+    joined = balanced_join(a, rows, keys + ["k"], rows_per_task, _bound(shapes, keys, F.col("n_rows")), counts)
     scaled = F.transform_values("_row", lambda j, y: _exact("va") * _exact(y))
     return joined.select(*keys, "i", "k", scaled.alias("vec"))
 
@@ -97,7 +127,14 @@ def matmul_element_by_row(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw)
     return _sum_cells(_scaled_terms(a, b, keys, **kw), keys)
 
 
-def nonempty_grid(a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def nonempty_grid(
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    shapes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Every non-empty row ``i`` of A with every non-empty column ``j`` of B: ``keys + [i, j]``.
 
     Each row expands over the index range of B's columns and keeps the
@@ -109,7 +146,7 @@ def nonempty_grid(a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task
     cols = b.select(*keys, "j").distinct()
     span = cols.groupBy(*keys).agg(F.min("j").alias("_lo"), F.max("j").alias("_hi"))
     expanded = rows.join(span, keys).select(*keys, "i", F.explode(F.sequence("_lo", "_hi")).alias("j"))
-    return balanced_join(expanded, cols, keys + ["j"], rows_per_task)
+    return balanced_join(expanded, cols, keys + ["j"], rows_per_task, _bound(shapes, keys, F.col("n_rows")))
 
 
 def row_col_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:

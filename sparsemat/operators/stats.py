@@ -107,7 +107,13 @@ def product_summaries(pairs: DataFrame, a: DataFrame, b: DataFrame, keys: Sequen
 
 
 def approx_product_nnz(
-    pairs: DataFrame, a: DataFrame, b: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    pairs: DataFrame,
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    shapes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Estimated structural cells per pair, without forming the product.
 
@@ -119,7 +125,9 @@ def approx_product_nnz(
     """
     keys = list(keys)
     sketches = b.groupBy(*keys, "k").agg(F.hll_sketch_agg("j", HLL_LG_K).alias("_sk"))
-    touched = balanced_join(a.select(*keys, "i", "k"), sketches, keys + ["k"], rows_per_task)
+    bound = None if shapes is None else shapes.select(*keys, F.col("n_rows").alias("_bound"))
+    counts = None if key_counts is None else key_counts.select(*keys, "k", "_nl", F.lit(1).alias("_nr"))
+    touched = balanced_join(a.select(*keys, "i", "k"), sketches, keys + ["k"], rows_per_task, bound, counts)
     per_row = touched.groupBy(*keys, "i").agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_n"))
     per_pair = per_row.groupBy(*keys).agg(F.sum("_n").cast("double").alias("est_cells"))
     return pairs.select(*keys).join(per_pair, keys, "left").select(

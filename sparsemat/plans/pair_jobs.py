@@ -49,86 +49,136 @@ def tag_operands(pairs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataF
     return products.left_operand(a, PAIR), products.right_operand(b, PAIR)
 
 
+def pair_shapes(pairs: DataFrame) -> DataFrame:
+    """Rows of the left and columns of the right operand per pair, which bound any inner index's work."""
+    return pairs.select(*PAIR, F.col("left_rows").alias("n_rows"), F.col("right_cols").alias("n_cols"))
+
+
+def inner_counts(groups: DataFrame, valid: DataFrame, keys: list[str]) -> DataFrame:
+    """Upper bounds on the entries per inner index of every group's operands: ``keys + [k, _nl, _nr]``.
+
+    ``groups`` maps each group (pair or request) to its ``left_id`` and
+    ``right_id``. Counts come from valid cells before repeated coordinates
+    are added up, so they never undercount and need no de-duplication shuffle.
+    """
+    left_map = groups.select(*dict.fromkeys([*keys, "left_id"]))
+    right_map = groups.select(*dict.fromkeys([*keys, "right_id"]))
+    per_col = valid.groupBy("matrix_id", "j").agg(F.count(F.lit(1)).alias("_nl"))
+    per_row = valid.groupBy("matrix_id", "i").agg(F.count(F.lit(1)).alias("_nr"))
+    left = lookup_join(
+        per_col.select(F.col("matrix_id").alias("left_id"), F.col("j").alias("k"), "_nl"),
+        left_map,
+        "left_id",
+    )
+    right = lookup_join(
+        per_row.select(F.col("matrix_id").alias("right_id"), F.col("i").alias("k"), "_nr"),
+        right_map,
+        "right_id",
+    )
+    return left.join(right, keys + ["k"]).select(*keys, "k", "_nl", "_nr")
+
+
 def pair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Requested pairs and their tagged left and right operands."""
     cells = read_table(spark, data_dir, "cells")
     matrices = read_table(spark, data_dir, "matrices")
     requests = read_table(spark, data_dir, "multiply_requests")
     pairs = requested_pairs(requests, matrices)
-    a, b = tag_operands(pairs, present_entries(valid_cells(cells, matrices)))
+    valid = valid_cells(cells, matrices)
+    a, b = tag_operands(pairs, present_entries(valid))
     return pairs, a, b
 
 
+def pair_bounds(spark: SparkSession, data_dir: str, pairs: DataFrame) -> dict:
+    """Keyword arguments bounding the work of each pair's joins (shapes and per-index counts)."""
+    cells = read_table(spark, data_dir, "cells")
+    matrices = read_table(spark, data_dir, "matrices")
+    counts = inner_counts(pairs, valid_cells(cells, matrices), PAIR)
+    return {"shapes": pair_shapes(pairs), "key_counts": counts}
+
+
 def partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product term ``A(i,k)*B(k,j)`` of every requested pair, before summing."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.partial_products(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.partial_products(a, b, PAIR, **bounds)
 
 
 def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row k of B scaled by each left entry A(i,k), as a sparse map."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.scaled_rows(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.scaled_rows(a, b, PAIR, **bounds)
 
 
 def row_col_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty left row beside each non-empty right column, both as sparse maps."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.row_col_pairs(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.row_col_pairs(a, b, PAIR, **bounds)
 
 
 def aligned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the shared inner indices in order and the term of each."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.aligned_products(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.aligned_products(a, b, PAIR, **bounds)
 
 
 def block_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of terms within blocks of two inner indices (non-zero entries only)."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.block_partials(a, b, PAIR, 2)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.block_partials(a, b, PAIR, 2, **bounds)
 
 
 def chunk_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, matched terms cut into chunks of two by position and summed."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.chunk_partials(a, b, PAIR, 2)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.chunk_partials(a, b, PAIR, 2, **bounds)
 
 
 def merge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product row as one sparse map, built by adding scaled rows."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.merge_rows(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.merge_rows(a, b, PAIR, **bounds)
 
 
 def matmul_element_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by joining single entries on the inner index."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.matmul_element_by_element(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.matmul_element_by_element(a, b, PAIR, **bounds)
 
 
 def matmul_row_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product as one dot product per non-empty row and column."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.matmul_row_by_column(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.matmul_row_by_column(a, b, PAIR, **bounds)
 
 
 def matmul_element_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by adding scaled rows of the right matrix."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.matmul_element_by_row(a, b, PAIR)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.matmul_element_by_row(a, b, PAIR, **bounds)
 
 
 def matmul_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by blocks of two inner indices, non-zero cells only."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.matmul_blocked(a, b, PAIR, 2)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.matmul_blocked(a, b, PAIR, 2, **bounds)
 
 
 def matmul_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by aligned chunks of two matched terms."""
-    _, a, b = pair_inputs(spark, data_dir)
-    return products.matmul_chunked(a, b, PAIR, 2)
+    pairs, a, b = pair_inputs(spark, data_dir)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return products.matmul_chunked(a, b, PAIR, 2, **bounds)
 
 
 def request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,26 +189,29 @@ def request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: the five inner indices contributing most terms, with their share."""
-    _, a, b = pair_inputs(spark, data_dir)
+    pairs, a, b = pair_inputs(spark, data_dir)
     return stats.hot_inner_indices(a, b, PAIR, 5)
 
 
 def product_row_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: cells of the structural, all-pairs and non-zero row sets."""
     pairs, a, b = pair_inputs(spark, data_dir)
-    return stats.row_set_counts(pairs, a, b, PAIR)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return stats.row_set_counts(pairs, a, b, PAIR, **bounds)
 
 
 def product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: non-zero cells, value total, min and max, for cheap comparison of results."""
     pairs, a, b = pair_inputs(spark, data_dir)
-    return stats.product_summaries(pairs, a, b, PAIR)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return stats.product_summaries(pairs, a, b, PAIR, **bounds)
 
 
 def approx_product_nnz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: estimated number of product cells, from HyperLogLog sketches."""
     pairs, a, b = pair_inputs(spark, data_dir)
-    return stats.approx_product_nnz(pairs, a, b, PAIR)
+    bounds = pair_bounds(spark, data_dir, pairs)
+    return stats.approx_product_nnz(pairs, a, b, PAIR, **bounds)
 
 
 def approx_hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
