@@ -32,9 +32,26 @@ from sparsemat.types import DEC
 STRATEGIES = ("element_by_element", "row_by_column", "element_by_row", "blocked", "chunked")
 
 
+# Operand column marking groups whose sums provably fit in 64 bits (see ``long_safe``).
+LONG_OK = "_long_ok"
+# Largest magnitude a 64-bit partial sum may reach on the fast path.
+LONG_LIMIT = float(2**62)
+
+
+def long_safe(max_left: Column, max_right: Column, inner: Column) -> Column:
+    """True when ``max|A| * max|B| * inner`` stays below 2^62, so every term and every sum fits in a long."""
+    bound = max_left.cast("double") * max_right.cast("double") * inner.cast("double")
+    return F.coalesce(bound < F.lit(LONG_LIMIT), F.lit(False))
+
+
 def left_operand(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Present entries ``(.., i, j, v)`` as a left operand ``(.., i, k, va)``."""
-    return entries.select(*keys, "i", F.col("j").alias("k"), F.col("v").alias("va"))
+    """Present entries ``(.., i, j, v)`` as a left operand ``(.., i, k, va)``.
+
+    A ``_long_ok`` column, when present, travels with the operand and lets
+    sums of its group run in 64-bit arithmetic.
+    """
+    extra = [LONG_OK] if LONG_OK in entries.columns else []
+    return entries.select(*keys, "i", F.col("j").alias("k"), F.col("v").alias("va"), *extra)
 
 
 def right_operand(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +106,34 @@ def _sum_cells(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     return terms.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
 
 
+def _joined(
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    shapes: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    keys = list(keys)
+    bound = _bound(shapes, keys, F.col("n_rows") * F.col("n_cols"))
+    return balanced_join(a, b, keys + ["k"], rows_per_task, bound, key_counts)
+
+
+def _sum_products(joined: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Exact ``sum(va * vb)`` per group: 64-bit where the operand group is marked safe, else DECIMAL(38,0)."""
+    if LONG_OK not in joined.columns:
+        return joined.groupBy(*group).agg(F.sum(_exact("va") * _exact("vb")).alias("v"))
+    fast = F.col(LONG_OK)
+    sums = joined.groupBy(*group).agg(
+        F.sum(F.when(fast, F.col("va") * F.col("vb"))).alias("_sl"),
+        F.sum(F.when(~fast, _exact("va") * _exact("vb"))).alias("_sd"),
+    )
+    return sums.select(*group, F.coalesce(F.col("_sl").cast(DEC), F.col("_sd")).alias("v"))
+
+
 def matmul_element_by_element(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
     """Join single entries on the inner index and sum per output cell (structural row set)."""
-    return _sum_cells(partial_products(a, b, keys, **kw), keys)
+    return _sum_products(_joined(a, b, keys, **kw), [*keys, "i", "j"])
 
 
 def scaled_rows(
@@ -191,9 +233,9 @@ def block_partials(
     """
     _check_length(block_len)
     keys = list(keys)
-    terms = partial_products(a.where(F.col("va") != 0), b.where(F.col("vb") != 0), keys, **kw)
-    blocked = terms.withColumn("blk", _block_of(F.col("k"), block_len))
-    return blocked.groupBy(*keys, "i", "j", "blk").agg(F.sum("v").alias("v"))
+    joined = _joined(a.where(F.col("va") != 0), b.where(F.col("vb") != 0), keys, **kw)
+    blocked = joined.withColumn("blk", _block_of(F.col("k"), block_len))
+    return _sum_products(blocked, [*keys, "i", "j", "blk"])
 
 
 def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str], block_len: int | Column = 2, **kw) -> DataFrame:
@@ -212,11 +254,11 @@ def chunk_partials(
     """
     _check_length(chunk_len)
     keys = list(keys)
-    terms = partial_products(a, b, keys, **kw)
+    joined = _joined(a, b, keys, **kw)
     pos = F.row_number().over(Window.partitionBy(*keys, "i", "j").orderBy("k"))
     length = F.lit(chunk_len) if isinstance(chunk_len, int) else chunk_len
-    chunked = terms.withColumn("chunk", F.floor((pos - 1) / length).cast("bigint"))
-    return chunked.groupBy(*keys, "i", "j", "chunk").agg(F.sum("v").alias("v"))
+    chunked = joined.withColumn("chunk", F.floor((pos - 1) / length).cast("bigint"))
+    return _sum_products(chunked, [*keys, "i", "j", "chunk"])
 
 
 def matmul_chunked(a: DataFrame, b: DataFrame, keys: Sequence[str], chunk_len: int | Column = 2, **kw) -> DataFrame:

@@ -36,16 +36,30 @@ def requested_pairs(requests: DataFrame, matrices: DataFrame) -> DataFrame:
     )
 
 
+def with_long_flag(groups: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``_long_ok`` to groups that carry ``left_id``, ``right_id`` and ``inner``.
+
+    It is true when the largest entry magnitudes of both operands times the
+    inner dimension stay below 2^62, which proves 64-bit sums exact.
+    """
+    peak = entries.groupBy("matrix_id").agg(F.max(F.abs("v")).alias("_peak"))
+    left = peak.select(F.col("matrix_id").alias("left_id"), F.col("_peak").alias("_pl"))
+    right = peak.select(F.col("matrix_id").alias("right_id"), F.col("_peak").alias("_pr"))
+    flagged = groups.join(left, "left_id", "left").join(right, "right_id", "left")
+    ok = products.long_safe(F.coalesce("_pl", F.lit(0)), F.coalesce("_pr", F.lit(0)), F.col("inner"))
+    return flagged.withColumn(products.LONG_OK, ok).drop("_pl", "_pr")
+
+
 def tag_operands(pairs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Left operand ``(left_id, right_id, i, k, va)`` and right operand ``(left_id, right_id, k, j, vb)`` per pair.
+    """Left operand ``(left_id, right_id, i, k, va, _long_ok)`` and right operand ``(left_id, right_id, k, j, vb)``.
 
     The pair list is small (one row per distinct request pair) and is
     broadcast after its size is checked; a matrix used by several pairs is
     copied once per pair.
     """
-    keys = pairs.select(*PAIR)
+    keys = with_long_flag(pairs, entries).select(*PAIR, products.LONG_OK)
     a = lookup_join(entries.withColumnRenamed("matrix_id", "left_id"), keys, "left_id")
-    b = lookup_join(entries.withColumnRenamed("matrix_id", "right_id"), keys, "right_id")
+    b = lookup_join(entries.withColumnRenamed("matrix_id", "right_id"), keys.drop(products.LONG_OK), "right_id")
     return products.left_operand(a, PAIR), products.right_operand(b, PAIR)
 
 

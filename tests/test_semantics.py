@@ -89,6 +89,21 @@ def test_products_beyond_64_bits_are_exact(spark):
     assert row["v"] == Decimal(2**64)
 
 
+def test_long_fast_path_and_decimal_path_agree(spark):
+    # Group 1 is marked safe for 64-bit sums; group 2 holds values whose products exceed 64 bits.
+    a = spark.createDataFrame(
+        [(1, 1, 1, 3, True), (1, 1, 2, -4, True), (2, 1, 1, 2**32, False), (2, 1, 2, 2**32, False)],
+        f"m BIGINT, i BIGINT, k BIGINT, va BIGINT, {products.LONG_OK} BOOLEAN",
+    )
+    b = spark.createDataFrame(
+        [(1, 1, 1, 5), (1, 2, 1, 7), (2, 1, 1, 2**32), (2, 2, 1, 2**32)], "m BIGINT, k BIGINT, j BIGINT, vb BIGINT"
+    )
+    got = {(r["m"], r["i"], r["j"]): r["v"] for r in products.matmul_element_by_element(a, b, KEY).collect()}
+    assert got == {(1, 1, 1): Decimal(-13), (2, 1, 1): Decimal(2 * 2**64)}
+    partials = products.block_partials(a, b, KEY, 1).collect()
+    assert sorted(int(r["v"]) for r in partials) == sorted([15, -28, 2**64, 2**64])
+
+
 @pytest.mark.parametrize("length", [1, 2, 7, 64])
 def test_block_and_chunk_length_do_not_change_the_product(spark, length):
     rng = np.random.default_rng(7)
