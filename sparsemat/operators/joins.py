@@ -19,6 +19,7 @@ Two situations recur:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +27,17 @@ from pyspark.sql import functions as F
 
 # Largest estimated size of a side broadcast to every executor.
 MAX_BROADCAST_BYTES = 256 << 20
+# Largest counted row count of a side broadcast when its size estimate is inconclusive.
+MAX_BROADCAST_ROWS = 2_000_000
 # Output rows one join task should produce for a single key before the key is split.
 ROWS_PER_TASK = 20_000_000
 # Upper bound on the buckets one key is split into.
 MAX_SALTS = 4096
 # Largest number of hot keys whose salt counts are broadcast.
 MAX_HOT_KEYS = 1_000_000
+# Output rows per partition targeted for a join whose fan-out is known.
+ROWS_PER_PARTITION = 2_000_000
+MAX_JOIN_PARTITIONS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -39,30 +45,38 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcastable(small: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``small`` is proven small enough to broadcast.
+
+    Spark's estimate bounds scans, filters and aggregates well but multiplies
+    sizes across joins, so a small table derived by joins can look huge; when
+    the estimate is over the bound, the rows are counted instead.
+    """
+    if estimated_bytes(small) <= max_broadcast_bytes:
+        return True
+    return small.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    small_is_bounded: bool | None = None,
 ) -> DataFrame:
-    """Join ``big`` to a small table, broadcasting it only when its estimated size is within the bound.
+    """Join ``big`` to a small table, broadcasting it only when its size is proven within bounds.
 
     Beyond the bound the join is a shuffle join; adaptive execution may still
     switch to a broadcast once it has measured the real size, and splits a
-    skewed partition of ``big``.
+    skewed partition of ``big``. ``small_is_bounded`` passes a decision
+    already taken for the same table.
     """
-    if estimated_bytes(small) <= max_broadcast_bytes:
+    bounded = broadcastable(small) if small_is_bounded is None else small_is_bounded
+    if bounded:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 
-def _salt_counts(left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-    nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-    return _hot_keys(nl.join(nr, keys), keys, rows_per_task)
-
-
 def _hot_keys(counts: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     """Keys whose output ``_nl * _nr`` exceeds ``rows_per_task``, with their salt count and heavier side."""
     work = F.col("_nl") * F.col("_nr")
@@ -108,19 +122,30 @@ def balanced_join(
             return left.join(right, keys)
         risky = F.broadcast(risky) if n_risky <= MAX_HOT_KEYS else None
     if key_counts is not None:
-        counts = key_counts if risky is None else key_counts.join(risky, group, "left_semi")
-        hot = _hot_keys(counts, keys, rows_per_task)
-    elif risky is not None:
-        hot = _salt_counts(
-            left.join(risky, group, "left_semi"), right.join(risky, group, "left_semi"), keys, rows_per_task
-        )
+        counts = key_counts.select(*keys, "_nl", "_nr")
     else:
-        hot = _salt_counts(left, right, keys, rows_per_task)
-    n_hot = hot.count()
+        lrows, rrows = left, right
+        if risky is not None:
+            lrows, rrows = left.join(risky, group, "left_semi"), right.join(risky, group, "left_semi")
+        nl = lrows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
+        nr = rrows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
+        counts = nl.join(nr, keys)
+    # One pass over the per-key counts gives both the output size (which sets
+    # the partition count; adaptive execution only sees input sizes) and the
+    # number of keys that must be split.
+    work = F.col("_nl") * F.col("_nr")
+    plan = counts.agg(
+        F.sum(work).alias("total"), F.count(F.when(work > F.lit(rows_per_task), 1)).alias("n_hot")
+    ).first()
+    total, n_hot = int(plan["total"] or 0), int(plan["n_hot"] or 0)
+    n_parts = max(1, min(MAX_JOIN_PARTITIONS, math.ceil(total / ROWS_PER_PARTITION)))
     if n_hot == 0 or n_hot > MAX_HOT_KEYS:
         # No hot key, or too many to broadcast their salt counts: adaptive
         # execution's skew-join splitting is the remaining guard.
-        return left.join(right, keys)
+        if n_parts <= 1:
+            return left.join(right, keys)
+        return left.repartition(n_parts, *keys).join(right.repartition(n_parts, *keys), keys)
+    hot = _hot_keys(counts, keys, rows_per_task)
     hot = F.broadcast(hot)
     lcols, rcols = left.columns, right.columns
 
@@ -133,6 +158,6 @@ def balanced_join(
         return tagged.select(*cols, F.explode(salt).alias("_salt"))
 
     split_left = F.coalesce(F.col("_split_left"), F.lit(True))
-    l2 = spread(left, lcols, split_left)
-    r2 = spread(right, rcols, ~split_left)
+    l2 = spread(left, lcols, split_left).repartition(n_parts, *keys, "_salt")
+    r2 = spread(right, rcols, ~split_left).repartition(n_parts, *keys, "_salt")
     return l2.join(r2, keys + ["_salt"]).drop("_salt")

@@ -187,7 +187,11 @@ def nonempty_grid(
     rows = a.select(*keys, "i").distinct()
     cols = b.select(*keys, "j").distinct()
     span = cols.groupBy(*keys).agg(F.min("j").alias("_lo"), F.max("j").alias("_hi"))
-    expanded = rows.join(span, keys).select(*keys, "i", F.explode(F.sequence("_lo", "_hi")).alias("j"))
+    # Spread the rows before expanding them: their count says nothing about
+    # the expansion, and adaptive execution would otherwise pack a small
+    # input into one task.
+    spread = rows.join(span, keys).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "i")
+    expanded = spread.select(*keys, "i", F.explode(F.sequence("_lo", "_hi")).alias("j"))
     return balanced_join(expanded, cols, keys + ["j"], rows_per_task, _bound(shapes, keys, F.col("n_rows")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsemat.operators import products, stats
-from sparsemat.operators.joins import lookup_join
+from sparsemat.operators.joins import broadcastable, lookup_join
 from sparsemat.sources.store import present_entries, valid_cells
 from sparsemat.sources.tables import read_table
 
@@ -36,18 +36,22 @@ def requested_pairs(requests: DataFrame, matrices: DataFrame) -> DataFrame:
     )
 
 
-def with_long_flag(groups: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``_long_ok`` to groups that carry ``left_id``, ``right_id`` and ``inner``.
+def with_long_flag(
+    groups: DataFrame, a: DataFrame, b: DataFrame, keys: list[str], bounded: bool
+) -> DataFrame:
+    """The left operand ``a`` with ``_long_ok`` per group (``groups`` carries ``keys`` and ``inner``).
 
     It is true when the largest entry magnitudes of both operands times the
-    inner dimension stay below 2^62, which proves 64-bit sums exact.
+    inner dimension stay below 2^62, which proves 64-bit sums exact. The flag
+    table has one row per group, so it is broadcast exactly when the group
+    table itself was proven small (``bounded``).
     """
-    peak = entries.groupBy("matrix_id").agg(F.max(F.abs("v")).alias("_peak"))
-    left = peak.select(F.col("matrix_id").alias("left_id"), F.col("_peak").alias("_pl"))
-    right = peak.select(F.col("matrix_id").alias("right_id"), F.col("_peak").alias("_pr"))
-    flagged = groups.join(left, "left_id", "left").join(right, "right_id", "left")
+    peak_a = a.groupBy(*keys).agg(F.max(F.abs("va")).alias("_pl"))
+    peak_b = b.groupBy(*keys).agg(F.max(F.abs("vb")).alias("_pr"))
+    flagged = groups.select(*keys, "inner").join(peak_a, keys, "left").join(peak_b, keys, "left")
     ok = products.long_safe(F.coalesce("_pl", F.lit(0)), F.coalesce("_pr", F.lit(0)), F.col("inner"))
-    return flagged.withColumn(products.LONG_OK, ok).drop("_pl", "_pr")
+    flags = flagged.select(*keys, ok.alias(products.LONG_OK))
+    return lookup_join(a, flags, keys, small_is_bounded=bounded)
 
 
 def tag_operands(pairs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,10 +61,12 @@ def tag_operands(pairs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataF
     broadcast after its size is checked; a matrix used by several pairs is
     copied once per pair.
     """
-    keys = with_long_flag(pairs, entries).select(*PAIR, products.LONG_OK)
-    a = lookup_join(entries.withColumnRenamed("matrix_id", "left_id"), keys, "left_id")
-    b = lookup_join(entries.withColumnRenamed("matrix_id", "right_id"), keys.drop(products.LONG_OK), "right_id")
-    return products.left_operand(a, PAIR), products.right_operand(b, PAIR)
+    keys = pairs.select(*PAIR)
+    bounded = broadcastable(keys)
+    a = lookup_join(entries.withColumnRenamed("matrix_id", "left_id"), keys, "left_id", small_is_bounded=bounded)
+    b = lookup_join(entries.withColumnRenamed("matrix_id", "right_id"), keys, "right_id", small_is_bounded=bounded)
+    a, b = products.left_operand(a, PAIR), products.right_operand(b, PAIR)
+    return with_long_flag(pairs, a, b, PAIR, bounded), b
 
 
 def pair_shapes(pairs: DataFrame) -> DataFrame:
