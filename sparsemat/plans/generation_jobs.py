@@ -16,6 +16,7 @@ from sparsemat.functions.names import operand_location
 from sparsemat.functions.random import seeded_value
 from sparsemat.functions.text import ascii_trim, format_entry
 from sparsemat.operators.cells import index_grid
+from sparsemat.operators.joins import lookup_join
 from sparsemat.session import fresh_dir
 from sparsemat.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def check_specs(specs: DataFrame) -> DataFrame:
         .groupBy("location")
         .agg(F.max_by("spec_id", F.struct("requested_at", "spec_id")).alias("kept_spec_id"))
     )
-    return checked.join(kept, "location", "left").select(
+    return lookup_join(checked, kept, "location", "left").select(
         "spec_id", "status", "location", "kept_spec_id", F.col("_side").alias("side_norm"), "name", "n_rows",
         "n_cols", "seed",
     )
