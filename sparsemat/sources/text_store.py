@@ -151,5 +151,6 @@ def ready_folders(files: DataFrame) -> DataFrame:
             "result_name"
         ),
         F.col("l.n_rows").alias("left_rows"),
+        F.col("l.n_cols").alias("inner"),
         F.col("r.n_cols").alias("right_cols"),
     )
