@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 # Weight, in n-grams, of the raw distribution as the prior of the trusted one.
 PRIOR = 65536.0
 # Lowest mean log-likelihood ratio a kept document may have.
-THRESHOLD = -0.5
+THRESHOLD = -0.3
 # Labelled trusted documents used at most.
 MAX_TRUSTED = 20_000
 

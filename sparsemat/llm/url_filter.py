@@ -33,6 +33,8 @@ UNWANTED = ("adult", "ads", "bet", "bets", "casino", "pills", "poker", "porn", "
 # A word must hold this share of all words to enter a model, so a model holds at most 1 / MIN_SHARE words.
 MIN_SHARE = 1e-5
 LONGEST_WORD = 20
+# Times that every word counts as seen in either kind of URL.
+SMOOTHING = 0.1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -128,10 +130,11 @@ def token_weights(names: DataFrame, words: Mapping[str, int]) -> tuple[float, di
     for row in counts.collect():  # at most two rows per known word
         seen[row.unwanted][row.token] = row.n
     pages = [seen[kind].pop("", 0) + 1 for kind in (True, False)]
-    sizes = [sum(seen[kind].values()) + len(known) for kind in (True, False)]
+    tokens = {*seen[True], *seen[False]}
+    sizes = [sum(seen[kind].values()) + SMOOTHING * len(tokens) for kind in (True, False)]
     weights = {
-        token: math.log((seen[True][token] + 1) / sizes[0]) - math.log((seen[False][token] + 1) / sizes[1])
-        for token in {*seen[True], *seen[False]}
+        t: math.log((seen[True][t] + SMOOTHING) / sizes[0]) - math.log((seen[False][t] + SMOOTHING) / sizes[1])
+        for t in tokens
     }
     return math.log(pages[0] / pages[1]), weights
 
