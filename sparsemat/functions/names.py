@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Operand and result base names (less any .txt suffix); shape read from the right.
-OPERAND_NAME = r"^([LR])_matrix_(.+)_([0-9]+)_([0-9]+)$"
-RESULT_NAME = r"^result_(.+_X_.+)_([0-9]+)_([0-9]+)$"
-# Both forms in one pattern: groups are side, operand name, result name, rows, cols.
+# Operand and result base names (less any .txt suffix), shape read from the right. Groups are side, operand name, result name, rows, cols.
 MATRIX_NAME = r"^(?:([LR])_matrix_(.+)|result_(.+_X_.+))_([0-9]+)_([0-9]+)$"
 
 

@@ -11,9 +11,9 @@ Two situations recur:
   meet right entries on the inner index). The work of one key is the number
   of rows it produces, ``n_left * n_right``, so a key that fills most rows of
   the left operand must not land in one task. Keys whose output exceeds
-  ``rows_per_task`` are split into salt buckets: the heavier side is spread
-  over the buckets by a hash of its row, the lighter side is copied once per
-  bucket. Salts are derived from row content, so a recomputed task sends every
+  ``rows_per_task`` are split into a grid: both sides are cut into parts by a
+  hash of the row, and each part is copied to every part of the other side.
+  Parts are derived from row content, so a recomputed task sends every
   row to the same bucket again.
 """
 
@@ -25,19 +25,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side broadcast to every executor.
+# Largest size in memory, as rows times row width, of a side broadcast to every executor.
 MAX_BROADCAST_BYTES = 256 << 20
-# Largest counted row count of a side broadcast when its size estimate is inconclusive.
-MAX_BROADCAST_ROWS = 2_000_000
+# Times that stored (compressed) data may grow in memory.
+EXPANSION = 16
 # Output rows one join task should produce for a single key before the key is split.
 ROWS_PER_TASK = 20_000_000
-# Upper bound on the buckets one key is split into.
-MAX_SALTS = 4096
-# Largest number of hot keys whose salt counts are broadcast.
+# Largest number of hot keys whose parts are broadcast; those of more keys are joined by shuffle.
 MAX_HOT_KEYS = 1_000_000
 # Output rows per partition targeted for a join whose fan-out is known.
 ROWS_PER_PARTITION = 2_000_000
-MAX_JOIN_PARTITIONS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -50,11 +47,14 @@ def broadcastable(small: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYT
 
     Spark's estimate bounds scans, filters and aggregates well but multiplies
     sizes across joins, so a small table derived by joins can look huge; when
-    the estimate is over the bound, the rows are counted instead.
+    the estimate is over the bound, the rows are counted and taken at the width of their columns.
     """
-    if estimated_bytes(small) <= max_broadcast_bytes:
+    if estimated_bytes(small) * EXPANSION <= max_broadcast_bytes:
         return True
-    return small.count() <= MAX_BROADCAST_ROWS
+    texts = [f.name for f in small.schema if f.dataType.simpleString() == "string"]
+    width = 16 + 24 * len(small.columns)
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(width)).cast("bigint")
+    return (small.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_bytes
 
 
 def lookup_join(
@@ -78,15 +78,17 @@ def lookup_join(
 
 
 def _hot_keys(counts: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    """Keys whose output ``_nl * _nr`` exceeds ``rows_per_task``, with their salt count and heavier side."""
-    work = F.col("_nl") * F.col("_nr")
-    return (
-        counts.where(work > F.lit(rows_per_task))
-        .select(
-            *keys,
-            F.least(F.ceil(work / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
-            (F.col("_nl") >= F.col("_nr")).alias("_split_left"),
-        )
+    """Keys whose output ``_nl * _nr`` exceeds ``rows_per_task``, with the parts to cut each side into.
+
+    Both sides are cut, in proportion to their sizes, so that the rows copied
+    grow with the square root of the number of tasks and not with the number itself.
+    """
+    nl, nr = F.col("_nl").cast("double"), F.col("_nr").cast("double")
+    tasks = F.ceil(nl * nr / rows_per_task)
+    left_parts = F.greatest(F.lit(1.0), F.least(nl, F.ceil(F.sqrt(tasks * nl / nr))))
+    hot = counts.where(nl * nr > rows_per_task).select(*keys, tasks.alias("_tasks"), left_parts.alias("_left_parts"))
+    return hot.select(
+        *keys, F.col("_left_parts").cast("int"), F.ceil(F.col("_tasks") / F.col("_left_parts")).cast("int").alias("_right_parts")
     )
 
 
@@ -138,26 +140,24 @@ def balanced_join(
         F.sum(work).alias("total"), F.count(F.when(work > F.lit(rows_per_task), 1)).alias("n_hot")
     ).first()
     total, n_hot = int(plan["total"] or 0), int(plan["n_hot"] or 0)
-    n_parts = max(1, min(MAX_JOIN_PARTITIONS, math.ceil(total / ROWS_PER_PARTITION)))
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
-        # No hot key, or too many to broadcast their salt counts: adaptive
-        # execution's skew-join splitting is the remaining guard.
+    n_parts = max(1, math.ceil(total / ROWS_PER_PARTITION))
+    if n_hot == 0:
         if n_parts <= 1:
             return left.join(right, keys)
         return left.repartition(n_parts, *keys).join(right.repartition(n_parts, *keys), keys)
     hot = _hot_keys(counts, keys, rows_per_task)
-    hot = F.broadcast(hot)
-    lcols, rcols = left.columns, right.columns
+    if n_hot <= MAX_HOT_KEYS:
+        hot = F.broadcast(hot)
 
-    def spread(df: DataFrame, cols: list[str], split_flag: Column) -> DataFrame:
+    def spread(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row into one part of its own side, copied to every part of the other side."""
+        cols = df.columns
         tagged = df.join(hot, keys, "left")
-        salts = F.coalesce(F.col("_salts"), F.lit(1))
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), salts).cast("int")
-        copies = F.sequence(F.lit(0), salts - 1)
-        salt = F.when(split_flag, F.array(bucket)).otherwise(copies)
-        return tagged.select(*cols, F.explode(salt).alias("_salt"))
-
-    split_left = F.coalesce(F.col("_split_left"), F.lit(True))
-    l2 = spread(left, lcols, split_left).repartition(n_parts, *keys, "_salt")
-    r2 = spread(right, rcols, ~split_left).repartition(n_parts, *keys, "_salt")
-    return l2.join(r2, keys + ["_salt"]).drop("_salt")
+        part = F.pmod(F.xxhash64(*cols), F.coalesce(own, F.lit(1))).cast("int").alias(own)
+        copies = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        return tagged.select(*cols, part, F.explode(copies).alias(other))
+
+    salted = [*keys, "_left_parts", "_right_parts"]
+    l2 = spread(left, "_left_parts", "_right_parts").repartition(n_parts, *salted)
+    r2 = spread(right, "_right_parts", "_left_parts").repartition(n_parts, *salted)
+    return l2.join(r2, salted).drop("_left_parts", "_right_parts")

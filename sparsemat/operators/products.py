@@ -36,6 +36,8 @@ STRATEGIES = ("element_by_element", "row_by_column", "element_by_row", "blocked"
 LONG_OK = "_long_ok"
 # Largest magnitude a 64-bit partial sum may reach on the fast path.
 LONG_LIMIT = float(2**62)
+# Cells of an all-pairs grid that one task lays out.
+GRID_CELLS_PER_TASK = 2_000_000
 
 
 def long_safe(max_left: Column, max_right: Column, inner: Column) -> Column:
@@ -72,7 +74,7 @@ def _exact(x: Column | str) -> Column:
 
 def _block_of(index: Column, length: int | Column) -> Column:
     length = F.lit(length) if isinstance(length, int) else length
-    return F.floor((index - 1) / length).cast("bigint")
+    return F.call_function("div", index - 1, length.cast("bigint"))
 
 
 def _check_length(length: int | Column) -> None:
@@ -179,20 +181,14 @@ def nonempty_grid(
 ) -> DataFrame:
     """Every non-empty row ``i`` of A with every non-empty column ``j`` of B: ``keys + [i, j]``.
 
-    Each row expands over the index range of B's columns and keeps the
-    indices that are non-empty columns (an equi-join on ``keys + [j]``); hot
-    columns are split across tasks like any other skewed join key.
+    The rows and columns of a pair meet in a join on the pair, which is split
+    over tasks by the number of cells it yields, so work follows the non-empty
+    rows and columns however far apart their indices lie.
     """
     keys = list(keys)
     rows = a.select(*keys, "i").distinct()
     cols = b.select(*keys, "j").distinct()
-    span = cols.groupBy(*keys).agg(F.min("j").alias("_lo"), F.max("j").alias("_hi"))
-    # Spread the rows before expanding them: their count says nothing about
-    # the expansion, and adaptive execution would otherwise pack a small
-    # input into one task.
-    spread = rows.join(span, keys).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "i")
-    expanded = spread.select(*keys, "i", F.explode(F.sequence("_lo", "_hi")).alias("j"))
-    return balanced_join(expanded, cols, keys + ["j"], rows_per_task, _bound(shapes, keys, F.col("n_rows")))
+    return balanced_join(rows, cols, keys, min(rows_per_task, GRID_CELLS_PER_TASK))
 
 
 def row_col_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:

@@ -29,7 +29,7 @@ def row_blocks(entries: DataFrame, block_len: int = 2, keys: Sequence[str] = ("m
     if block_len < 1:
         raise ValueError("block length must be at least 1")
     nonzero = entries.where(F.col("v") != 0)
-    blk = F.floor((F.col("j") - 1) / F.lit(block_len)).cast("bigint")
+    blk = F.call_function("div", F.col("j") - 1, F.lit(block_len).cast("bigint"))
     return nonzero.withColumn("blk", blk).groupBy(*keys, "i", "blk").agg(_as_map("j").alias("vec"))
 
 

@@ -19,6 +19,7 @@ from sparsemat.operators.cells import index_grid
 from sparsemat.operators.joins import lookup_join
 from sparsemat.session import fresh_dir
 from sparsemat.sources.tables import read_table
+from sparsemat.sources.versions import finish_version, new_version, write_text_folders
 
 
 def check_specs(specs: DataFrame) -> DataFrame:
@@ -83,30 +84,29 @@ def generated_cells(specs: DataFrame) -> DataFrame:
 def generate(specs: DataFrame, out_dir: str) -> DataFrame:
     """Generate every counted spec and store it.
 
-    Writes under ``out_dir``: ``refused`` (bad specs with their reason),
-    ``matrices/<location>`` as ``i<TAB>j<TAB>v`` part files (each location
-    replaced as a whole) and ``registry`` (name, side and shape of each
-    generated location). Returns the generated cells.
+    A run writes a new version under ``out_dir``: ``refused`` (bad specs with
+    their reason), the typed ``cells``, ``matrices/<location>`` as
+    ``i<TAB>j<TAB>v`` part files, and ``registry`` (name, side and shape of each
+    generated location). Returns the cells read back from what was written.
     """
+    spark = specs.sparkSession
+    version = new_version(out_dir)
     checked = check_specs(specs)
-    checked.where(F.col("status") != "ok").select("spec_id", F.col("status").alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/refused")
+    refused = checked.where(F.col("status") != "ok").select("spec_id", F.col("status").alias("reason"))
+    refused.write.parquet(f"{version}/refused")
     cells = generated_cells(specs)
-    lines = cells.select("location", format_entry(F.col("i"), F.col("j"), F.col("v")).alias("value"))
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("location")
-        .text(f"{out_dir}/matrices")
-    )
+    cells.write.parquet(f"{version}/cells")
+    cells = spark.read.schema(cells.schema).parquet(f"{version}/cells")
+    lines = cells.select(F.col("location").alias("target"), format_entry(F.col("i"), F.col("j"), F.col("v")).alias("value"))
+    write_text_folders(lines, f"{version}/matrices")
     counted = checked.where((F.col("status") == "ok") & (F.col("spec_id") == F.col("kept_spec_id")))
     counted.select(
         "spec_id", "location", F.col("side_norm").alias("side"), "name", "n_rows", "n_cols", "seed"
-    ).write.mode("append").parquet(f"{out_dir}/registry")
+    ).write.parquet(f"{version}/registry")
+    finish_version(spark, version)
     return cells
 
 
-def generate_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate every requested random operand under a fresh folder of the shared root."""
-    return generate(read_table(spark, data_dir, "gen_specs"), fresh_dir(spark, "generated"))
+def generate_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Generate every requested random operand, by default under a fresh folder of the shared root."""
+    return generate(read_table(spark, data_dir, "gen_specs"), out_dir or fresh_dir(spark, "generated"))

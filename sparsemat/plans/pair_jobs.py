@@ -46,8 +46,8 @@ def with_long_flag(
     table has one row per group, so it is broadcast exactly when the group
     table itself was proven small (``bounded``).
     """
-    peak_a = a.groupBy(*keys).agg(F.max(F.abs("va")).alias("_pl"))
-    peak_b = b.groupBy(*keys).agg(F.max(F.abs("vb")).alias("_pr"))
+    peak_a = a.groupBy(*keys).agg(F.max(F.abs(F.col("va").cast("double"))).alias("_pl"))
+    peak_b = b.groupBy(*keys).agg(F.max(F.abs(F.col("vb").cast("double"))).alias("_pr"))
     flagged = groups.select(*keys, "inner").join(peak_a, keys, "left").join(peak_b, keys, "left")
     ok = products.long_safe(F.coalesce("_pl", F.lit(0)), F.coalesce("_pr", F.lit(0)), F.col("inner"))
     flags = flagged.select(*keys, ok.alias(products.LONG_OK))
@@ -98,13 +98,19 @@ def inner_counts(groups: DataFrame, valid: DataFrame, keys: list[str]) -> DataFr
     return left.join(right, keys + ["k"]).select(*keys, "k", "_nl", "_nr")
 
 
+def cells_of(groups: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells of matrices that ``groups`` names as ``left_id`` or ``right_id``; the others are never shuffled."""
+    ids = groups.select(F.explode(F.array("left_id", "right_id")).alias("matrix_id")).distinct()
+    return lookup_join(cells, ids, "matrix_id", "left_semi")
+
+
 def pair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Requested pairs and their tagged left and right operands."""
     cells = read_table(spark, data_dir, "cells")
     matrices = read_table(spark, data_dir, "matrices")
     requests = read_table(spark, data_dir, "multiply_requests")
     pairs = requested_pairs(requests, matrices)
-    valid = valid_cells(cells, matrices)
+    valid = valid_cells(cells_of(pairs, cells), matrices)
     a, b = tag_operands(pairs, present_entries(valid))
     return pairs, a, b
 
@@ -113,7 +119,7 @@ def pair_bounds(spark: SparkSession, data_dir: str, pairs: DataFrame) -> dict:
     """Keyword arguments bounding the work of each pair's joins (shapes and per-index counts)."""
     cells = read_table(spark, data_dir, "cells")
     matrices = read_table(spark, data_dir, "matrices")
-    counts = inner_counts(pairs, valid_cells(cells, matrices), PAIR)
+    counts = inner_counts(pairs, valid_cells(cells_of(pairs, cells), matrices), PAIR)
     return {"shapes": pair_shapes(pairs), "key_counts": counts}
 
 
@@ -240,5 +246,5 @@ def approx_hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     matrices = read_table(spark, data_dir, "matrices")
     requests = read_table(spark, data_dir, "multiply_requests")
     pairs = requested_pairs(requests, matrices)
-    a, b = tag_operands(pairs, valid_cells(cells, matrices))
+    a, b = tag_operands(pairs, valid_cells(cells_of(pairs, cells), matrices))
     return stats.approx_hot_inner_indices(a, b, PAIR)

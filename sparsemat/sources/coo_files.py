@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsemat.functions import names
@@ -35,6 +35,16 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def _checked(lines: DataFrame, n_rows: Column, n_cols: Column) -> DataFrame:
+    """Parse each line into ``i``, ``j``, ``v``, raising an error at a bad one."""
+    pi, pj, pv = parsed_fields(F.col("line"))
+    parsed = fenced(lines, i=pi, j=pj, v=pv)
+    status = line_status(F.col("line"), n_rows, n_cols, F.col("i"), F.col("j"), F.col("v"))
+    checked = parsed.withColumn("_status", status)
+    bad = F.concat(F.lit("bad matrix line ("), F.col("_status"), F.lit("): "), F.col("line"))
+    return checked.where(F.when(F.col("_status") == "valid", F.lit(True)).otherwise(F.raise_error(bad)))
+
+
 def read_coo(spark: SparkSession, path: str, n_rows: int | None = None, n_cols: int | None = None) -> DataFrame:
     """Read one matrix as ``(i, j, v)``, failing on any bad line.
 
@@ -44,13 +54,8 @@ def read_coo(spark: SparkSession, path: str, n_rows: int | None = None, n_cols:
     """
     if n_rows is None or n_cols is None:
         _, _, _, n_rows, n_cols = matrix_shape(path)
-    pi, pj, pv = parsed_fields(F.col("line"))
-    parsed = fenced(_lines(spark, path).where(~is_blank(F.col("line"))), i=pi, j=pj, v=pv)
-    status = line_status(F.col("line"), F.lit(n_rows), F.lit(n_cols), F.col("i"), F.col("j"), F.col("v"))
-    checked = parsed.select("i", "j", "v", "line", status.alias("_status"))
-    bad = F.concat(F.lit("bad matrix line ("), F.col("_status"), F.lit("): "), F.col("line"))
-    guard = F.when(F.col("_status") == "valid", F.lit(True)).otherwise(F.raise_error(bad))
-    return checked.where(guard).select("i", "j", "v")
+    lines = _lines(spark, path).where(~is_blank(F.col("line")))
+    return _checked(lines, F.lit(n_rows), F.lit(n_cols)).select("i", "j", "v")
 
 
 def format_lines(m: DataFrame) -> DataFrame:
@@ -67,16 +72,18 @@ def read_tagged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan several operands at once: ``(side, i, j, v)`` with side ``L``/``R`` from each file's or folder's name.
 
     Files that are not operands (results, notes) are dropped. The side is
-    taken from the file name, or from its parent folder for part files.
+    taken from the file name, or from its parent folder for part files. A bad
+    line raises an error when the rows are read.
     """
     raw = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"))
     base = names.base_name(F.col("_path"))
     parent = names.base_name(names.parent_path(F.col("_path")))
     own = F.regexp_extract(base, r"^([LR])_matrix_", 1)
     side = F.when(own != "", own).otherwise(F.regexp_extract(parent, r"^([LR])_matrix_", 1))
-    pi, pj, pv = parsed_fields(F.col("line"))
-    tagged = raw.where(~is_blank(F.col("line"))).select(side.alias("side"), pi.alias("i"), pj.alias("j"), pv.alias("v"))
-    return tagged.where(F.col("side").isin("L", "R"))
+    own_name, parent_name = names.without_txt(base), names.without_txt(parent)
+    shape = names.parse_matrix_name(F.when(own != "", own_name).otherwise(parent_name))
+    operands = fenced(raw.where(~is_blank(F.col("line")) & side.isin("L", "R")), side=side, shape=shape)
+    return _checked(operands, F.col("shape.n_rows"), F.col("shape.n_cols")).select("side", "i", "j", "v")
 
 
 def multiply_files(

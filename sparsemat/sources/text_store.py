@@ -109,8 +109,20 @@ def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def valid_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Valid lines of every location: location, folder, kind, side, file_id, line_no, i, j, v."""
-    return classified_lines(files, lines).where(F.col("status") == "valid").drop("line", "status")
+    """Valid lines of every location: location, folder, kind, side, file_id, line_no, i, j, v.
+
+    Lines are parsed and filtered first, so that delivered copies are removed
+    over numbers alone and no text is shuffled.
+    """
+    locs = file_locations(files).select("file_id", *LOCATION_COLUMNS)
+    joined = lookup_join(lines.select("file_id", "line_no", "line"), locs.select("file_id", "n_rows", "n_cols"), "file_id")
+    pi, pj, pv = parsed_fields(F.col("line"))
+    parsed = fenced(joined, i=pi, j=pj, v=pv)
+    status = line_status(F.col("line"), F.col("n_rows"), F.col("n_cols"), F.col("i"), F.col("j"), F.col("v"))
+    once = parsed.where(status == "valid").select("file_id", "line_no", "i", "j", "v").distinct()
+    return lookup_join(once, locs, "file_id").select(
+        "location", "folder", "kind", "side", "file_id", "line_no", "i", "j", "v"
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -5,11 +5,3 @@ from pyspark.sql import types as T
 # Exact type for products and their sums: 64-bit operands up to 2^40 give
 # products beyond 64 bits, so every product is computed as DECIMAL(38,0).
 DEC = T.DecimalType(38, 0)
-
-COO_SCHEMA = T.StructType(
-    [
-        T.StructField("i", T.LongType(), False),
-        T.StructField("j", T.LongType(), False),
-        T.StructField("v", T.LongType(), False),
-    ]
-)
