@@ -11,10 +11,10 @@ side and then joined.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
 LETTER, NUMBER, SYMBOL, QUOTE, BLANK, SPACE, END = range(7)
 # Code points of the Unicode property White_Space, the blank aside.
@@ -34,13 +34,24 @@ _STEP = {
 }
 
 
+def code_points(prop: str) -> np.ndarray:
+    """All code points with a Unicode property, by the Unicode version of the tokenizer library.
+
+    Python's own tables may be older and lack letters that the library knows.
+    """
+    matcher = tiktoken.Encoding(
+        "bytes", pat_str=rf"\p{{{prop}}}+", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={}
+    )
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    return np.frombuffer(bytes(matcher.encode_ordinary(every)).decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 @lru_cache(maxsize=1)
 def class_table() -> np.ndarray:
     """Class of every code point."""
     table = np.full(0x110000, SYMBOL, dtype=np.uint8)
-    kinds = np.array([unicodedata.category(chr(c))[0] for c in range(0x110000)])
-    table[kinds == "L"] = LETTER
-    table[kinds == "N"] = NUMBER
+    table[code_points("L")] = LETTER
+    table[code_points("N")] = NUMBER
     table[list(WHITE_SPACE)] = SPACE
     table[ord(" ")] = BLANK
     table[ord("'")] = QUOTE

@@ -10,7 +10,7 @@ from sparsemat.llm.byte_bpe import Codec, encode_documents, rank_path, read_rank
 from sparsemat.llm.token_counts import TOKENIZER_FILE, count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = ["'", "'", " ", " ", "\n", "\t", *"strevlmda", "é", "5", "½", "!", "\x1c", "\xa0", "漢", "😀", "'re", "'ll", "\u0301", "\u200b", "\x85"]
+PIECES = ["'", "'", " ", " ", "\n", "\t", *"strevlmda", "é", "5", "½", "!", "\x1c", "\xa0", "漢", "😀", "'re", "'ll", "\u0301", "\u200b", "\x85", "\U000323b0"]
 
 
 @pytest.fixture(scope="module")
