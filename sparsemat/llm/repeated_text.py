@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from sparsemat.llm.texts import text_slices, written
@@ -243,11 +244,16 @@ def remove_repeats(
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else, in the same document or another; matches never cross
-    documents. Strings are judged on the input, not on what is left. Ids must be
-    unique longs; NULL text is empty.
+    documents. Strings are judged on the input, not on what is left. Every row is
+    a document of its own, also where ids repeat or are NULL; NULL text is empty.
     """
-    source = docs.select(F.col(doc_id).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    ranges = repeated_ranges(source, length, max_pieces)
+    source = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(doc_id).alias("id"),
+        F.coalesce(F.col(text), F.lit("")).alias("body"),
+    )
+    source = written(source, "numbered-texts")  # row numbers must not change when a task runs again
+    ranges = repeated_ranges(source.select("row", "body"), length, max_pieces)
     lists = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     joined = source.join(lists, "row", "left")
 
@@ -267,13 +273,13 @@ def remove_repeats(
                     removed.append([{"start": a, "end": b} for a, b in merged])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("row"),
+                        part.column("id"),
                         pa.array([len(t) for t in texts], pa.int64()),
                         pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         pa.array(kept, pa.binary()),
                     ],
-                    names=["row", "n_bytes", "removed", "kept"],
+                    names=[doc_id, "n_bytes", "removed", "kept"],
                 )
 
-    fields = "row long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return joined.mapInArrow(remove, fields).withColumnRenamed("row", doc_id)
+    fields = StructType.fromDDL("n_bytes long, removed array<struct<start: long, end: long>>, kept binary").fields
+    return joined.mapInArrow(remove, StructType([StructField(doc_id, source.schema["id"].dataType), *fields]))

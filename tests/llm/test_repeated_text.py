@@ -49,3 +49,12 @@ def test_odd_texts_and_no_documents(documents, odd_texts):
     assert len(rows[6].kept) == len(rows[7].kept) == 0  # one letter, and one word, over and over
     assert bytes(rows[8].kept) == b"same text here"  # shorter than the length judged
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    passage = " ".join(f"word{k}" for k in range(100))
+    rows = [(1, "a " + passage), (1, "only once " * 3), (None, passage + " b"), (None, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert found.schema["doc_id"].dataType.typeName() == "integer"
+    kept = sorted((r.doc_id or 0, bytes(r.kept)) for r in found.collect())
+    assert kept == [(0, b""), (0, b" b"), (1, b"a "), (1, b"only once " * 3)]
