@@ -34,7 +34,9 @@ _HEX_CLASS = bytes(0x68 if b in b"0123456789abcdef" else 0x20 for b in range(256
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 _CONTEXT_HINTS = (*_ASSIGN_HINTS, b"credential", b"bearer", b"private", b"auth", b"pwd")
 _CONTEXT = re.compile(rb"passw|secret|token|api_?key|credential|bearer|private|auth|pwd")
-_OPAQUE = re.compile(rb"(?=[A-Za-z0-9+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+MIN_OPAQUE = 16
+_OPAQUE = re.compile(rb"[A-Za-z0-9+/_=-]{%d,}" % MIN_OPAQUE)
+_DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 
 
 def known_secrets(text: bytes, lowered: bytes) -> list[tuple[int, int, int]]:
@@ -63,22 +65,36 @@ def novel_secrets(
     covered = np.zeros(len(text), dtype=bool)
     for start, _, end in known:
         covered[start:end] = True
-    found, done = [], 0
-    for word in _CONTEXT.finditer(lowered):
-        limit = word.end() + REACH_BYTES
-        for match in _OPAQUE.finditer(text, max(word.end(), done)):
-            start, end = match.span()
-            if start >= limit:
-                break
-            done = end
-            if covered[start:end].any():
-                continue
-            context = text[max(0, start - CONTEXT_BYTES) : start]
-            if added_bytes(compressor, context, match.group()) >= MIN_NOVELTY * (end - start):
-                found.append((start, 3, end))
+    found = []
+    words = [m.end() for m in _CONTEXT.finditer(lowered)]
+    at = 0  # the first sensitive word that may still stand before a run
+    for run in _OPAQUE.finditer(text):
+        while at < len(words) and words[at] + REACH_BYTES <= run.start():
+            at += 1
+        if at == len(words):
+            break
+        # A run that holds a sensitive word itself counts from the end of that word.
+        start, end = max(run.start(), words[at]), run.end()
+        if end - start < MIN_OPAQUE or not (_DIGIT.search(text, start, end) and _LETTER.search(text, start, end)):
+            continue
+        if covered[start:end].any():
+            continue
+        context = text[max(0, start - CONTEXT_BYTES) : start]
+        if added_bytes(compressor, context, text[start:end]) >= MIN_NOVELTY * (end - start):
+            found.append((start, 3, end))
     return found
 
 
+def masked(text: bytes, found: list[tuple[int, int, int]], mask: bytes) -> bytes:
+    """The text with every finding replaced; overlapping findings become one mask."""
+    parts, at = [], 0
+    for start, _, end in found:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return b"".join([*parts, text[at:]])
+
+
 def identifier_dictionary(docs: DataFrame, text: str) -> bytes:
     """The corpus's most frequent long names, the commonest last, as a zstandard dictionary."""
     names = docs.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z_]{10,64}"), F.lit(0))).alias("name"))
@@ -86,12 +102,16 @@ def identifier_dictionary(docs: DataFrame, text: str) -> bytes:
     return "\n".join(row.name for row in reversed(top)).encode()
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, text: str = "text", keep: list[str] | None = None, mask: str | None = None
+) -> DataFrame:
     """Add ``secrets``: kind, start and end (code points, end exclusive) of each finding, by start, then kind.
 
     Kinds: ``assign`` (a credential name with a value of 6 or more characters),
     ``access`` (an access key id of 20 or more), ``hex`` (24 or more hex digits)
-    and ``novel``. Matches of one kind never overlap. NULL text has none.
+    and ``novel``. Matches of one kind never overlap. NULL text has none. With
+    ``mask``, every secret in ``text`` is replaced by it; places still refer to the
+    text as it came.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier_dictionary(docs, text))
 
@@ -101,40 +121,22 @@ def scan_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
         compressor = zstandard.ZstdCompressor(level=3, dict_data=primer)
 
         def scan(texts: list[bytes | None]) -> dict[str, list]:
-            secrets = []
-            for body in texts:
-                body = body or b""
+            secrets, clean = [], []
+            for given in texts:
+                body = given or b""
                 lowered = body.lower()
                 found = known_secrets(body, lowered)
                 found = sorted(found + novel_secrets(body, lowered, found, compressor))
+                if mask is not None:
+                    clean.append(masked(body, found, mask.encode()).decode() if found else given)
                 if found:
                     firsts = (np.frombuffer(body, dtype=np.uint8) & 0xC0) != 0x80
                     point = np.concatenate(([0], np.cumsum(firsts)))
                     found = [{"kind": KINDS[k], "start": int(point[a]), "end": int(point[b])} for a, k, b in found]
                 secrets.append(found)
-            return {"secrets": secrets}
+            return {"secrets": secrets, text: clean}
 
         return scan
 
-    return annotate(docs, text, "secrets array<struct<kind: string, start: long, end: long>>", start, keep)
-
-
-def redact(df: DataFrame, text: str = "text", secrets: str = "secrets", mask: str = "[secret]") -> DataFrame:
-    """Replace every found secret in ``text`` by ``mask``; overlapping findings become one mask."""
-    merged = F.aggregate(
-        secrets,
-        F.expr("named_struct('done', '', 'at', 0L)"),
-        lambda state, s: F.when(
-            s["start"] >= state["at"],
-            F.struct(
-                F.concat(
-                    state["done"],
-                    F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int")),
-                    F.lit(mask),
-                ).alias("done"),
-                s["end"].alias("at"),
-            ),
-        ).otherwise(F.struct(state["done"].alias("done"), F.greatest(state["at"], s["end"]).alias("at"))),
-        lambda state: F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))),
-    )
-    return df.withColumn(text, F.when(F.size(secrets) > 0, merged).otherwise(F.col(text)))
+    fields = "secrets array<struct<kind: string, start: long, end: long>>"
+    return annotate(docs, text, fields if mask is None else f"{fields}, `{text}` string", start, keep)

@@ -42,10 +42,11 @@ def annotate(
     ``start`` runs once per task and returns a function from a list of UTF-8
     texts (None for NULL) to one list per column of ``fields`` (a DDL string).
     ``keep`` names the input columns to return (all by default); an input
-    column with the name of a computed one is replaced.
+    column with the name of a computed one, in either case, is replaced.
     """
     added = StructType.fromDDL(fields)
-    kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
+    names = {name.lower() for name in added.names}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
     source = df.select(*dict.fromkeys([*kept, text]))
     schema = StructType([source.schema[c] for c in kept] + added.fields)
     types = to_arrow_schema(added)
