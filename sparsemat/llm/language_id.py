@@ -21,6 +21,8 @@ UNKNOWN = "und"
 # Labelled documents per language used for training, and excerpts taken from each.
 SAMPLE_PER_LANGUAGE = 400
 EXCERPTS = 4
+# Parts of a language that are thinned out on their own, so that no task reads all its candidates.
+SAMPLE_PARTS = 16
 HIDDEN = 8
 SEGMENT = 128
 LANES = 2048
@@ -169,11 +171,16 @@ def training_excerpts(labelled: DataFrame, doc_id: str, text: str, lang: str) ->
         F.substring(F.col(text), (1 + size * k / (EXCERPTS - 1)).cast("int"), F.lit(2 * TRAIN_SEGMENT))
         for k in range(EXCERPTS)
     ]
-    order = Window.partitionBy("lang").orderBy("order", "parts")
+    part = F.pmod(F.xxhash64("order", "parts"), F.lit(SAMPLE_PARTS))
+    within_part = Window.partitionBy("lang", "part").orderBy("order", "parts")
+    overall = Window.partitionBy("lang").orderBy("order", "parts")
     sample = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
         .select(F.col(lang).alias("lang"), F.xxhash64(doc_id).alias("order"), F.array(*parts).alias("parts"))
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("part", part)
+        .withColumn("rank", F.row_number().over(within_part))
+        .where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
+        .withColumn("rank", F.row_number().over(overall))
         .where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
         .orderBy("lang", "rank")
     )
