@@ -3,7 +3,8 @@
 Notices are cut into three-word fingerprints, thinned by winnowing and kept in an
 inverted index. Documents whose fingerprints meet the index give candidate
 places. A banded alignment of the notice with the words there then yields the
-share of the notice that is present, and where it stands.
+share of the notice that is present, and where it stands. Words that tell licenses,
+their variants and versions apart must agree, however well the rest fits.
 """
 
 from __future__ import annotations
@@ -17,6 +18,18 @@ from sparsemat.llm.benchmark_overlap import fold_words, word_spans
 from sparsemat.llm.quality import word_hashes
 from sparsemat.llm.texts import TextFunction, annotate
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: Redistributions of source code must retain the above copyright notice, this list of"
+    " conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this"
+    " list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+    " distribution."
+)
+_BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors as is and any express or implied warranties,"
+    " including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are"
+    " disclaimed."
+)
 # Public license notices as authors are asked to print them.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -44,13 +57,104 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the"
         " MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
+    "Apache-2.0-text": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+        " TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+    ),
+    "BSD": "Released under the BSD License.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-2-Clause-text": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "BSD-3-Clause-text": (
+        f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to"
+        f" endorse or promote products derived from this software without specific prior written permission. {_BSD_DISCLAIMER}"
+    ),
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    "EPL-1.0": "Licensed under the Eclipse Public License, version 1.0.",
+    "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0.",
+    "ISC": "Released under the ISC License.",
+    "ISC-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "MPL-1.1-short": "Licensed under the Mozilla Public License, version 1.1.",
+    "MPL-2.0-short": "Licensed under the Mozilla Public License, version 2.0.",
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+        " use, compile, sell, or distribute this software"
+    ),
 }
+# (name, version, what stands before "General Public License", date of its text)
+for _name, _version, _kind, _date in (
+    ("GPL-2.0", "2", "GNU", "June 1991"),
+    ("GPL-3.0", "3", "GNU", "29 June 2007"),
+    ("LGPL-2.0", "2", "GNU Library", "June 1991"),
+    ("LGPL-2.1", "2.1", "GNU Lesser", "February 1999"),
+    ("LGPL-3.0", "3", "GNU Lesser", "29 June 2007"),
+    ("AGPL-3.0", "3", "GNU Affero", "19 November 2007"),
+):
+    _title, _short = f"{_kind} General Public License", _name.partition("-")[0]
+    NOTICES |= {
+        _name: f"This work is licensed under the {_title}, version {_version}.",
+        f"{_name}-short": f"Licensed under the {_title}, version {_version}.",
+        f"{_name}-initials": f"Licensed under the {_short}v{_version}.",
+        f"{_name}-header": (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as"
+            f" published by the Free Software Foundation, either version {_version} of the License, or (at your option) any"
+            " later version."
+        ),
+        f"{_name}-text": f"{_title} Version {_version}, {_date}",
+    }
+for _parts, _title in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        NOTICES |= {
+            f"CC-{_parts}-{_version}": f"Licensed under CC {_parts} {_version}.",
+            f"CC-{_parts}-{_version}-long": (
+                f"This work is licensed under a Creative Commons {_title} {_version} {_area} License."
+            ),
+        }
+# Words that a notice must share with the text: names of licenses, and variants, which the text may not have beyond the notice's.
+FAMILIES = frozenset(b"affero apache boost bsd cc cc0 commons eclipse general gnu isc mit mozilla".split())
+VARIANTS = frozenset(
+    b"affero alike commercial derivatives lesser nc nd noderivatives noderivs noncommercial sa sharealike".split()
+)
+NAMED = FAMILIES | VARIANTS
+# Words that notices use for one another.
+SAME = {b"released": b"licensed", b"distributed": b"licensed", b"licenced": b"licensed", b"licence": b"license", b"noderivs": b"noderivatives"}
 GRAM = 3
 WINNOW = 2
 BAND = 6
 MIN_COVERAGE = 0.85
 
 
+def notice_words(text: bytes | None) -> list[bytes]:
+    """The lower-cased words of a text, with one word for all that notices use for one another."""
+    return [SAME.get(word, word) for word in fold_words(text)]
+
+
+def telling_words(words: list[bytes]) -> set[bytes]:
+    """Names, variants and versions among the words; ``2.0`` is the same version as ``2``."""
+    found, version = set(), []
+    for word in [*words, b""]:
+        if word.isdigit():
+            version.append(word)
+            continue
+        if version:
+            found.add(b".".join(version[:-1] if len(version) > 1 and version[-1] == b"0" else version))
+            version = []
+        if word in NAMED:
+            found.add(word)
+    return found
+
+
 def gram_hashes(words: list[bytes]) -> np.ndarray:
     """Hash of every run of three words."""
     hashes = word_hashes(words)
@@ -70,7 +174,8 @@ class NoticeIndex:
     """Fingerprints of all notices, each with the notices and positions it comes from."""
 
     def __init__(self, notices: Mapping[str, str]):
-        self.words = {name: fold_words(notice.encode()) for name, notice in notices.items()}
+        self.words = {name: notice_words(notice.encode()) for name, notice in notices.items()}
+        self.telling = {name: telling_words(words) for name, words in self.words.items()}
         self.places: dict[int, list[tuple[str, int]]] = {}
         for name, words in self.words.items():
             hashes = gram_hashes(words)
@@ -126,7 +231,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: name, coverage (share of the notice's words), start and end (code points) of each notice.
 
-    Findings of one notice never overlap; the better covered one stays. NULL text has none.
+    Findings never overlap: where several notices fit, the one with most words in the text stays. NULL text has none.
     """
 
     def start() -> TextFunction:
@@ -135,18 +240,24 @@ def scan_licenses(
         def scan(texts: list[bytes | None]) -> dict[str, list]:
             licenses = []
             for body in texts:
-                words = fold_words(body)
+                words = notice_words(body)
                 found = []
                 for name, place in index.candidates(words):
-                    matched, first, last = align(index.words[name], words, place)
-                    coverage = matched / len(index.words[name])
-                    if coverage >= min_coverage:
-                        found.append((-coverage, first, last, name))
-                used: dict[str, set[int]] = {}
+                    notice, telling = index.words[name], index.telling[name]
+                    around = words[max(0, place - BAND) : place + len(notice) + BAND]
+                    if not (telling & NAMED).issubset(around):
+                        continue
+                    matched, first, last = align(notice, words, place)
+                    coverage = matched / len(notice)
+                    if coverage < min_coverage:
+                        continue
+                    present = telling_words(words[first : last + 1])
+                    if telling <= present and present & VARIANTS <= telling:
+                        found.append((-matched, -coverage, first, last, name))
+                taken: set[int] = set()
                 rows = []
-                for coverage, first, last, name in sorted(found):
-                    taken = used.setdefault(name, set())
-                    if taken.isdisjoint((first, last)):
+                for _, coverage, first, last, name in sorted(found):
+                    if taken.isdisjoint(range(first, last + 1)):
                         taken.update(range(first, last + 1))
                         rows.append((first, last, name, -coverage))
                 if rows:
