@@ -5,20 +5,19 @@ own text splits each run of letters into its likeliest words (Viterbi), and a
 multinomial naive Bayes model scores the words of host and path together. The
 classifier learns from all URLs: one counts as unwanted if it names a word of a
 short list, and every word seen beside those words gains weight of its own.
+Word counts, splits and weights are tables, so no task holds the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsemat.llm.texts import TextFunction, annotate, text_slices, written
+from sparsemat.llm.texts import written
 
 # (host and path prefix, verdict)
 RULES = (
@@ -30,10 +29,9 @@ RULES = (
 )
 # Words that mark a URL as an example of unwanted pages.
 UNWANTED = ("adult", "ads", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "tracker", "xxx")
-# A word must hold this share of all words to enter a model, so a model holds at most 1 / MIN_SHARE words.
-MIN_SHARE = 1e-5
 LONGEST_WORD = 20
-# Times that every word counts as seen in either kind of URL.
+# Times that every word counts as seen besides, dealt to the two kinds of URL by their shares of all words: a word
+# without evidence has no weight.
 SMOOTHING = 0.1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,87 +54,85 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def frequent_words(pages: DataFrame, html: str) -> dict[str, int]:
-    """Words of the pages' visible text that hold at least ``MIN_SHARE`` of all words, with their counts."""
+def word_counts(pages: DataFrame, html: str) -> DataFrame:
+    """Every word of the pages' visible text with its count; unwanted words count at least once in 10,000 words."""
     visible = F.regexp_replace(F.lower(html), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(visible, F.lit("[a-z]+"), F.lit(0))).alias("word"))
-    counts = written(words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count(), "word-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return {row.word: row["count"] for row in counts.where(F.col("count") >= MIN_SHARE * total).collect()}
-
-
-class Segmenter:
-    """Splits runs of letters into the likeliest words."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        total = sum(counts.values()) + 1
-        self._cost = {word: math.log(total / n) for word, n in counts.items()}
-        self._unknown = math.log(total)
-        self._cache: dict[str, list[str]] = {}
-
-    def split(self, name: str) -> list[str]:
-        """An unknown word costs more with every letter, so known words win where they fit."""
-        if name in self._cache:
-            return self._cache[name]
-        best, last = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            cost, start = min(
-                (best[s] + self._cost.get(name[s:end], self._unknown + 2.3 * (end - s)), s)
-                for s in range(max(0, end - LONGEST_WORD), end)
-            )
-            best.append(cost)
-            last.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[last[end] : end])
-            end = last[end]
-        if len(self._cache) < 100_000 and len(name) <= 64:
-            self._cache[name] = words[::-1]
-        return words[::-1]
-
-    def tokens(self, url: bytes | None) -> list[str]:
-        """Words of host and path, digits left out."""
-        return [w for run in re.findall(r"[a-z]+", (url or b"").decode().lower()) for w in self.split(run)]
-
-
-def token_weights(names: DataFrame, words: Mapping[str, int]) -> tuple[float, dict[str, float]]:
-    """Naive Bayes: log odds of being unwanted, overall and per word, from all URLs."""
-    shared = names.sparkSession.sparkContext.broadcast(dict(words))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter, totals = Segmenter(shared.value), Counter()
-        for batch in batches:
-            for _, urls in text_slices(batch, "name"):
-                for url in urls:
-                    tokens = segmenter.tokens(url)
-                    unwanted = not set(UNWANTED).isdisjoint(tokens)
-                    totals["", unwanted] += 1
-                    totals.update((token, unwanted) for token in tokens)
-        keys = list(totals)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([k[0] for k in keys], pa.string()),
-                pa.array([k[1] for k in keys], pa.bool_()),
-                pa.array([totals[k] for k in keys], pa.int64()),
-            ],
-            names=["token", "unwanted", "n"],
-        )
+    counts = written(words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count(), "page-words")
+    extra = max(1, (counts.agg(F.sum("count")).first()[0] or 0) // 10_000)
+    unwanted = pages.sparkSession.createDataFrame([(w, extra) for w in UNWANTED], counts.schema)
+    return written(counts.unionByName(unwanted).groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
 
-    per_task = names.mapInArrow(count, "token string, unwanted boolean, n long")
-    known = list(dict.fromkeys([*words, *UNWANTED, ""]))
-    table = names.sparkSession.createDataFrame([(w,) for w in known], "token string")
-    counts = per_task.join(F.broadcast(table), "token", "left_semi").groupBy("token", "unwanted").agg(F.sum("n").alias("n"))
-    seen: dict[bool, Counter] = {False: Counter(), True: Counter()}
-    for row in counts.collect():  # at most two rows per known word
-        seen[row.unwanted][row.token] = row.n
-    pages = [seen[kind].pop("", 0) + 1 for kind in (True, False)]
-    tokens = {*seen[True], *seen[False]}
-    sizes = [sum(seen[kind].values()) + SMOOTHING * len(tokens) for kind in (True, False)]
-    weights = {
-        t: math.log((seen[True][t] + SMOOTHING) / sizes[0]) - math.log((seen[False][t] + SMOOTHING) / sizes[1])
-        for t in tokens
-    }
-    return math.log(pages[0] / pages[1]), weights
+def split_name(name: str, counts: Mapping[str, int], total: int) -> list[str]:
+    """The likeliest words of a run of letters, given the counts of all words that it contains.
+
+    An unknown word costs more with every letter, so known words win where they fit.
+    """
+    cost = {word: math.log(total / n) for word, n in counts.items()}
+    unknown = math.log(total)
+    best, last = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        least, start = min(
+            (best[s] + cost.get(name[s:end], unknown + 2.3 * (end - s)), s) for s in range(max(0, end - LONGEST_WORD), end)
+        )
+        best.append(least)
+        last.append(start)
+    words, end = [], len(name)
+    while end:
+        words.append(name[last[end] : end])
+        end = last[end]
+    return words[::-1]
+
+
+def contained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different string of up to ``LONGEST_WORD`` letters inside each run of letters."""
+    for batch in batches:
+        for run in batch.column(0).to_pylist():
+            inside = {run[s:e] for s in range(len(run)) for e in range(s + 1, min(len(run), s + LONGEST_WORD) + 1)}
+            yield pa.RecordBatch.from_arrays([pa.array([run] * len(inside)), pa.array(list(inside))], names=["run", "word"])
+
+
+def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Words (``tokens``) of each distinct run of letters (``run``)."""
+    total = counts.agg(F.sum("count")).first()[0] + 1
+    known = runs.mapInArrow(contained, "run string, word string").join(counts, "word")
+    entry = F.struct("word", "count")
+    # A run without any known word has an entry too: NULL, which the list leaves out.
+    entries = known.select("run", entry.alias("entry")).unionByName(runs.select("run"), allowMissingColumns=True)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, found = batch.column(0), batch.column(1).to_pylist()
+            tokens = [split_name(n, {e["word"]: e["count"] for e in own}, total) for n, own in zip(names.to_pylist(), found)]
+            yield pa.RecordBatch.from_arrays([names, pa.array(tokens, pa.list_(pa.string()))], names=["run", "tokens"])
+
+    grouped = entries.groupBy("run").agg(F.collect_list("entry").alias("entries"))
+    return written(grouped.mapInArrow(split, "run string, tokens array<string>"), "split-names")
+
+
+def word_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Naive Bayes: log odds of being unwanted (``score``) of each URL (``row``, ``name``), learned from all of them."""
+    letters = F.regexp_extract_all(F.translate("name", _UPPER, _LOWER), F.lit("[a-z]+"), F.lit(0))
+    runs = urls.select("row", F.explode(letters).alias("run"))
+    split = split_runs(written(runs.select("run").distinct(), "names"), counts)
+    marked = split.select("run", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED))).alias("unwanted"))
+    kinds = written(runs.join(marked, "run").groupBy("row").agg(F.max("unwanted").alias("unwanted")), "url-kinds")
+    per_run = runs.join(kinds, "row").groupBy("run").agg(
+        F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")
+    )
+    tokens = split.select("run", F.explode("tokens").alias("token"))
+    seen = tokens.join(per_run, "run").groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    seen = written(seen, "token-counts")
+    bad, good = (n or 0 for n in seen.agg(F.sum("bad"), F.sum("good")).first())
+    share = (bad + 1) / (bad + good + 2)
+    odds = (F.col("bad") + SMOOTHING * share) / (F.col("good") + SMOOTHING * (1 - share))
+    weights = seen.select("token", (F.log(odds) - math.log(share / (1 - share))).alias("weight"))
+    run_weights = written(tokens.join(weights, "token").groupBy("run").agg(F.sum("weight").alias("weight")), "name-weights")
+    unwanted = kinds.where("unwanted").count()
+    base = math.log((unwanted + 1) / (urls.count() - unwanted + 1))
+    sums = runs.join(run_weights, "run").groupBy("row").agg(F.sum("weight").alias("weight"))
+    return urls.join(sums, "row", "left").withColumn("score", F.lit(base) + F.coalesce("weight", F.lit(0.0)))
 
 
 def filter_urls(
@@ -153,24 +149,9 @@ def filter_urls(
     has an empty host and path, no words, and is allowed.
     """
     host, path = host_and_path(F.col(url))
-    parts = pages.select(F.col(page_id), host.alias("host"), path.alias("path"))
-    parts = parts.withColumn("name", F.concat_ws("/", "host", "path"))
-    words = frequent_words(pages, html)
-    counts = Counter(words) + Counter({w: max(1, sum(words.values()) // 10_000) for w in UNWANTED})
-    prior, weights = token_weights(parts.select("name"), counts)
-    shared = pages.sparkSession.sparkContext.broadcast((counts, prior, weights))
-
-    def start() -> TextFunction:
-        known, base, weight = shared.value
-        segmenter = Segmenter(known)
-
-        def score(urls: list[bytes | None]) -> dict[str, list]:
-            tokens = [segmenter.tokens(u) for u in urls]
-            return {"score": [base + sum(weight.get(t, 0.0) for t in own) if own else base for own in tokens]}
-
-        return score
-
-    judged = annotate(parts, "name", "score double", start, keep=[page_id, "host", "path"])
+    parts = pages.select(F.col(page_id), host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
+    urls = written(parts.withColumn("name", F.concat_ws("/", "host", "path")), "urls")
+    judged = word_scores(urls, word_counts(pages, html)).select(page_id, "host", "path", "score")
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules], F.lit(None))
     by_words = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")

@@ -103,3 +103,14 @@ def test_urls(spark):
     assert by_url["http://quietgarden.org/3"] == by_url["http://garden.org/"] == "allow"
     assert by_url["http://free.org/"] == "block"  # learned from its company
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_rare_words_count_in_urls(spark):
+    # "zorvex" is one word in 150,000 of the pages' text, and "qumble" stands in URLs only.
+    rows = [(k, f"http://{name}.org/", "<p>" + "quiet garden " * 75_000 + "zorvex</p>" if k == 0 else "") for k, name in enumerate(
+        ["zorvexgarden", "qumble", *["qumble-casino"] * 8, *["garden", "quiet"] * 10]
+    )]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.word for r in url_filter.word_counts(pages, "html").collect()} >= {"zorvex", "quiet", "garden"}
+    found = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert (found[0], found[1], found[2], found[10]) == ("allow", "block", "block", "allow")
