@@ -142,8 +142,10 @@ def link_groups(groups: DataFrame, max_bits: int, chunk: int) -> DataFrame:
             last = int(np.searchsorted(held_key, held_key[-1]))  # where the anchor that may go on starts
             if last:
                 first = int(np.searchsorted(held_key, held_key[0], side="right")) if number else 0
-                if first:  # the end of an anchor whose earlier chunks are out
-                    yield rows(held_key[:first], held[:first], number)
+                for at in range(0, first, chunk):  # the end of an anchor whose earlier chunks are out
+                    end = min(first, at + chunk)
+                    yield rows(held_key[at:end], held[at:end], number)
+                    number += 1
                 if last > first:
                     yield rows(held_key[first:last], held[first:last], None)
                 held_key, held, number = held_key[last:], held[last:], 0

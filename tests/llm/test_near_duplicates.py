@@ -57,6 +57,22 @@ def test_links_join_exactly_the_close_fingerprints(spark):
         assert len(set.union(*groups.values())) == len(groups)
 
 
+def test_chunks_of_a_large_anchor_meet_whatever_the_batch_size(spark):
+    # One anchor's fingerprints come in batches much larger than a chunk, and another anchor follows.
+    rng = random.Random(8)
+    firsts = [rng.getrandbits(60) for _ in range(100)]
+    prints = [*firsts, *(value ^ 1 for value in firsts)]
+    groups = spark.createDataFrame([(1, v) for v in prints] + [(2, 0)], "anchor long, print long").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 90)
+    try:
+        chunks = simhash.link_groups(groups, 4, 3).where("chunk is not null").groupBy("anchor", "chunk").count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sum(c["count"] for c in chunks) == len(prints) and max(c["count"] for c in chunks) <= 3
+
+
 def test_fingerprints_and_components_of_texts(documents, odd_texts):
     rng = random.Random(5)
     texts = list(odd_texts)
