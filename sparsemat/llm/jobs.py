@@ -15,11 +15,15 @@ from sparsemat.llm.byte_bpe import encode_documents
 from sparsemat.llm.language_id import identify_language
 from sparsemat.llm.license_scan import scan_licenses
 from sparsemat.llm.quality import judge_quality
+from sparsemat.llm.ranked_search import search
 from sparsemat.llm.repeated_text import remove_repeats
 from sparsemat.llm.secret_scan import scan_secrets
 from sparsemat.llm.simhash import near_duplicates
+from sparsemat.llm.token_alignment import add_pair_counts, align_documents
 from sparsemat.llm.token_counts import count_tokens
+from sparsemat.llm.token_files import read_token_files, write_token_files
 from sparsemat.llm.url_filter import filter_urls
+from sparsemat.session import fresh_dir
 from sparsemat.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -125,3 +129,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and decide whether it is good enough to train on."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     return judge_quality(_documents(spark, data_dir), trusted, keep=["doc_id"])
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that match each benchmark item best."""
+    return search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers in every document and compare the links with the whole collection's."""
+    aligned = align_documents(_documents(spark, data_dir), keep=["doc_id"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = add_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary files and describe what the files hold."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(_documents(spark, data_dir), path)
+    found = read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
