@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,25 @@ from sparsemat.llm.token_counts import byte_letters
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE_PIECE = "▁"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
 LONGEST_CACHED = 100
+JOINED_WORDS = 2000
+FIRST_WORD = " ."  # stands before words that don't start with the blank that both tokenizers expect
 # Links of the documents whose pair counts are looked up together.
 BLOCK_LINKS = 1 << 22
 
-# Tokens of each tokenizer, groups, the groups' ids as text, and linked pairs (first id * 2^32 + second id).
-Aligned = tuple[int, int, int, str, bytes]
-NOTHING: Aligned = (0, 0, 0, "", b"")
+# Packed counts, the groups' ids as text, and linked pairs (first id * 2^32 + second id).
+Aligned = tuple[int, str, bytes]
+# Counts of both tokenizers' tokens and of groups share one number, so that a text's words are added up in one pass.
+COUNT_BITS = 40
+BROKEN: Aligned = (1 << 3 * COUNT_BITS, "", b"")
 
 
-def byte_places(text: str) -> range | list[int]:
+def byte_places(text: str) -> np.ndarray:
     """The byte offset of every character of a text, and its end."""
-    if text.isascii():
-        return range(len(text) + 1)
-    return [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    sizes = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+    return np.concatenate(([0], np.cumsum(sizes)))
 
 
 class Aligner:
@@ -56,74 +61,115 @@ class Aligner:
         self._first.encode_special_tokens = True
         self._second = SentencePieceProcessor(model_proto=pieces)
         letters = byte_letters()
-        self._first_bytes = {
+        first = {
             k: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
             for token, k in self._first.get_vocab().items()
         }
         names = [self._second.id_to_piece(k) for k in range(len(self._second))]
-        self._second_bytes = [
-            bytes([int(name[3:-1], 16)]) if self._second.is_byte(k) else name.replace(SPACE_PIECE, " ").encode()
-            for k, name in enumerate(names)
-        ]
         if any(re.search(f"[^{SPACE_PIECE}]{SPACE_PIECE}", name) for name in names):
             raise ValueError("the sentencepiece model has pieces that go on after a blank")
+        self._bytes = (
+            np.array([first.get(k, b"") for k in range(max(first) + 1)], dtype=object),
+            np.array(
+                [
+                    bytes([int(name[3:-1], 16)]) if self._second.is_byte(k) else name.replace(SPACE_PIECE, " ").encode()
+                    for k, name in enumerate(names)
+                ],
+                dtype=object,
+            ),
+        )
+        self._sizes = tuple(np.array([len(t) for t in table]) for table in self._bytes)
+        # Ids as text with what follows them inside and at the end of a group.
+        self._texts = tuple(
+            np.array([[f"{k}," for k in range(len(table))], [f"{k}{end}" for k in range(len(table))]], dtype=object)
+            for table, end in zip(self._bytes, "|;")
+        )
         # White space that pieces hold, and separators that only one tokenizer takes for white space, don't end a word.
         inside = {c for name in names for c in name if c.isspace()} | set("\x1c\x1d\x1e\x1f")
         inside = "".join(map(re.escape, sorted(inside)))
         self._words = re.compile(rf"\s*+\S++(?:[{inside}]\s*+\S*+)*+|\s++").findall
-        self._known: dict[str, Aligned | None] = {}
-
-    def _align_word(self, word: str, ids: list[int], places: list[tuple[int, int]]) -> Aligned | None:
-        body, at = word.encode(), byte_places(word)
-        ends, end = [], 0
-        for k, (token, (_, stop)) in enumerate(zip(ids, places)):
-            shared = k + 1 < len(places) and places[k + 1][0] < stop  # the next token starts in the same character
-            end = end + len(self._first_bytes[token]) if shared else at[stop]
-            ends.append(end)
-        # The model puts a blank before every text: it is the word's own, or a piece to leave out.
-        own = word.startswith(" ")
-        found = self._second.encode(word[own:], return_type="proto").pieces
-        others, other_ends, end = [], [], 0
-        if word == " ":  # the model puts nothing before an empty text
-            others, other_ends = [self._second.piece_to_id(SPACE_PIECE)], [1]
-        for piece in found if own else found[1:]:
-            others.append(piece.id)
-            end = piece.end + own if piece.end > piece.begin else end + len(self._second_bytes[piece.id])
-            other_ends.append(end)
-        joined = b"".join([self._first_bytes[t] for t in ids]), b"".join([self._second_bytes[t] for t in others])
-        if joined != (body, body):
-            return None
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        while i < len(ends):
-            links.append(ids[i] << 32 | others[j])
-            step = ends[i] - other_ends[j]
-            i += step <= 0
-            j += step >= 0
-            if not step:
-                groups.append(f"{','.join(map(str, ids[from_i:i]))}|{','.join(map(str, others[from_j:j]))}")
-                from_i, from_j = i, j
-        return len(ids), len(others), len(groups), ";".join(groups), np.array(links, dtype=np.int64).tobytes()
-
-    def align(self, texts: list[str]) -> list[Aligned]:
-        """Align each text; nothing where the tokens' bytes don't add up to a blank and the text."""
+        self._known: dict[str, Aligned] = {}
+
+    def _first_tokens(self, text: str, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and byte ends of the byte-level tokens."""
+        found = self._first.encode(text, add_special_tokens=False)
+        ids = np.array(found.ids, dtype=np.int64)
+        places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
+        inside = np.append(places[1:, 0] < places[:-1, 1], False)  # the next token starts in the same character
+        return ids, self._refined(at[places[:, 1]], inside, self._sizes[0][ids])
+
+    def _second_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and byte ends of the pieces; the model puts the blank before the text itself, but for an empty one."""
+        if text == " ":
+            return np.array([self._second.piece_to_id(SPACE_PIECE)]), np.array([1])
+        found = self._second.encode(text[1:], return_type="proto").pieces
+        ids, starts, ends = np.array([(p.id, p.begin, p.end) for p in found], dtype=np.int64).reshape(-1, 3).T
+        return ids, self._refined(ends + 1, starts == ends, self._sizes[1][ids])
+
+    @staticmethod
+    def _refined(ends: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Ends of tokens, where those inside a character lie as many bytes after the last certain end as tokens have."""
+        total = np.cumsum(sizes)
+        certain = np.maximum.accumulate(np.where(inside, -1, np.arange(len(ends))))
+        before = np.where(certain < 0, 0, ends[certain] - total[certain])
+        return np.where(inside, before + total, ends)
+
+    def _align_words(self, words: list[str]) -> bool:
+        """Learn words that follow each other like in a text; False if the tokens don't give back their bytes."""
+        text = "".join(words)
+        at = byte_places(text)
+        (a, a_ends), (b, b_ends) = self._first_tokens(text, at), self._second_tokens(text)
+        if not b"".join(self._bytes[0][a]) == b"".join(self._bytes[1][b]) == text.encode():
+            return False
+        cuts = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]  # between two cuts lies what one token shares with one other
+        links = (a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]).tobytes()
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_counts, b_counts = (np.searchsorted(ends, common, side="right") for ends in (a_ends, b_ends))
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        parts = np.empty(len(a) + len(b), dtype=object)  # every group's ids of both tokenizers, in order
+        parts[np.arange(len(a)) + np.append(0, b_counts)[a_group]] = self._texts[0][(common[a_group] == a_ends) * 1, a]
+        parts[np.arange(len(b)) + a_counts[b_group]] = self._texts[1][(common[b_group] == b_ends) * 1, b]
+        ends = at[np.cumsum([len(w) for w in words])]
+        bounds = [[0, *np.searchsorted(e, ends, side="right").tolist()] for e in (a_ends, b_ends, common, cuts)]
+        for word, a0, a1, b0, b1, g0, g1, c0, c1 in zip(words, *(x for cut in bounds for x in (cut, cut[1:]))):
+            counts = a1 - a0 | b1 - b0 << COUNT_BITS | g1 - g0 << 2 * COUNT_BITS
+            self._known[word] = (counts, "".join(parts[a0 + b0 : a1 + b1]), links[8 * c0 : 8 * c1])
+        return True
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, many at a time but for those that would run into the next word's white space."""
+        joined = [w for w in words if not w[-1].isspace()]
+        batches = [joined[k : k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
+        if not all([self._align_words([FIRST_WORD, *some]) for some in batches]):
+            words = [w for w in words if w not in self._known]
+        else:
+            words = [w for w in words if w[-1].isspace()]
+        for word in words:
+            if not self._align_words([word] if word[0] == " " else [FIRST_WORD, word]):
+                self._known[word] = BROKEN
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
+        """Tokens of each tokenizer, groups, their ids, and links of each text.
+
+        All are empty where the tokens' bytes don't add up to a blank and the text.
+        """
         words = [self._words(" " + text) if text else [] for text in texts]
-        fresh = [w for w in set().union(*words) if w not in self._known]
-        for word, found in zip(fresh, self._first.encode_batch(fresh, add_special_tokens=False)):
-            self._known[word] = self._align_word(word, found.ids, found.offsets)
-        aligned = []
+        fresh = list(set(chain.from_iterable(words)) - self._known.keys())
+        self._learn(fresh)
+        aligned, mask = [], (1 << COUNT_BITS) - 1
         for own in words:
-            parts = list(map(self._known.__getitem__, own))
-            if not parts or None in parts:
-                aligned.append(NOTHING)
-                continue
-            n_first, n_second, n_groups, groups, links = zip(*parts)
-            aligned.append((sum(n_first), sum(n_second), sum(n_groups), ";".join(groups), b"".join(links)))
-        if len(self._known) > CACHED_WORDS:
-            self._known = {}
-        else:
-            for word in fresh:
-                if len(word) > LONGEST_CACHED:
-                    del self._known[word]
+            counts, groups, links = zip(*map(self._known.__getitem__, own)) if own else ((), (), ())
+            total = sum(counts)
+            if total >= BROKEN[0]:
+                total, groups, links = 0, (), ()
+            numbers = total & mask, total >> COUNT_BITS & mask, total >> 2 * COUNT_BITS
+            aligned.append((*numbers, "".join(groups)[:-1], b"".join(links)))
+        # Frequent words are among the first; once there is no room, the others are learnt again when they return.
+        full = len(self._known) > CACHED_WORDS
+        for word in fresh:
+            if full or len(word) > LONGEST_CACHED:
+                del self._known[word]
         return aligned
 
 
