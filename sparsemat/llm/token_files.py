@@ -14,7 +14,9 @@ row makes one file here, and the separator is the format's closing number.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterator, Sequence
@@ -22,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,14 +33,21 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from sparsemat.llm.texts import TextFunction, annotate, written
+from sparsemat.llm.token_counts import byte_letters
 from sparsemat.operators.joins import lookup_join
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Compressed bytes after which a file is closed; a longer document makes a longer file.
-FILE_BYTES = 32 << 20
-CACHED_WORDS = 300_000
-CACHED_BYTES = 64 << 20
+FILE_BYTES = 16 << 20
+CACHED_WORDS = 250_000
+LONGEST_CACHED = 100
+
+# The parts of a word that are merged on their own, as tokenizer files state them, and the same for Latin letters only.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+latin_parts = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+is_latin = re.compile("[!-~À-ÖØ-öø-ÿ]*").fullmatch
+WORD_END = b"\xff"  # no UTF-8 text holds this byte
 
 SKIPPED, SEEK_TABLE = 0x184D2A5D, 0x184D2A5E  # frame types
 CLOSING = "±ê\u0092\u008f"  # 0x8F92EAB1, least significant byte first
@@ -45,29 +55,62 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 
+def word_merger(tokenizer: str) -> tiktoken.CoreBPE | None:
+    """Merges the bytes of a word part closed by ``WORD_END``; None if the tokenizer doesn't split text by ``WORD_PARTS``."""
+    content = json.loads(tokenizer)
+    model, steps = content["model"], (content["normalizer"] or {}).get("normalizers", [])
+    splits = (content["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    known = splits[0].get("pattern") == {"Regex": WORD_PARTS} and model.get("end_of_word_suffix") == "</w>"
+    if not known or [step["type"] for step in steps] != ["NFC", "Replace", "Lowercase"]:
+        return None
+    letters, special = byte_letters(), {token["content"] for token in content["added_tokens"]}
+    ranks = {}
+    for token, rank in model["vocab"].items():
+        if token not in special:
+            stem = token.removesuffix("</w>")
+            ranks[bytes(letters[c] for c in stem) + WORD_END * (stem != token)] = rank
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._core_bpe
+
+
 class WordEncoder:
     """Encodes texts word by word, each word once while it is remembered.
 
     Right for tokenizers that drop white space and never join what it parts.
+    Words in Latin letters take a short way to the same ids; the tokenizer itself encodes all others.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._tokenizer, self._merger = Tokenizer.from_str(tokenizer), word_merger(tokenizer)
         self._known: dict[bytes, bytes] = {}
-        self._size = 0
+
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode()
+            if self._merger is None or not is_latin(text) or "<|" in text:
+                others.append(word)
+                continue
+            ids = array("I")
+            for part in latin_parts(text.lower()):
+                ids.extend(self._merger.encode_single_piece(part.encode() + WORD_END))
+            self._known[word] = ids.tobytes()
+        for k in range(0, len(others), 10_000):
+            some = others[k : k + 10_000]
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self._known.update((w, array("I", f.ids).tobytes()) for w, f in zip(some, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each UTF-8 text."""
         words = [text.split() for text in texts]
         fresh = list(set(chain.from_iterable(words)) - self._known.keys())
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        packed = [array("I", f.ids).tobytes() for f in found]
-        self._known.update(zip(fresh, packed))
-        self._size += sum(map(len, fresh)) + sum(map(len, packed))
+        self._learn(fresh)
         encoded = [b"".join(map(self._known.__getitem__, w)) for w in words]
-        if len(self._known) > CACHED_WORDS or self._size > CACHED_BYTES:
-            self._known, self._size = {}, 0
+        # Frequent words are among the first; once there is no room, the others are learnt again when they return.
+        full = len(self._known) > CACHED_WORDS
+        for word in fresh:
+            if full or len(word) > LONGEST_CACHED:
+                del self._known[word]
         return encoded
 
 
