@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from sparsemat.llm.texts import text_slices, written
+from sparsemat.llm.texts import Scratch, TextFunction, annotate, text_slices
 
 LENGTH = 400
 GRAM = 32
@@ -108,15 +109,25 @@ def runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Texts are stored and shuffled compressed; every step unpacks one text at a time."""
+
+    def start() -> TextFunction:
+        compressor = zstandard.ZstdCompressor()
+        return lambda texts: {"body": [compressor.compress(t) for t in texts]}
+
+    return annotate(docs, "text", "body binary", start, keep=["row", "id"])
+
+
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for part, texts in text_slices(batch, "body"):
+            for part, bodies in text_slices(batch, "body"):
                 rows = [
                     (doc, *piece)
-                    for doc, text in zip(part.column("row").to_pylist(), texts)
-                    if text
-                    for piece in cut_pieces(text, length)
+                    for doc, body in zip(part.column("row").to_pylist(), bodies)
+                    for piece in cut_pieces(unpack(body), length)
                 ]
                 table = np.array(rows, dtype=np.int64).reshape(-1, 6)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in table.T.copy()], names=names)
@@ -131,11 +142,13 @@ def _piece_texts(wanted: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     joined = docs.join(wanted.groupBy("row").agg(own), "row")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for part, texts in text_slices(batch, "body"):
+            for part, bodies in text_slices(batch, "body"):
                 pieces = [
                     {"row": row, **p, "piece": text[p["first"] : p["first"] + p["strings"] + length - 1]}
-                    for row, text, own in zip(part.column("row").to_pylist(), texts, part.column("own").to_pylist())
+                    for row, body, own in zip(part.column("row").to_pylist(), bodies, part.column("own").to_pylist())
+                    for text in [unpack(body)]
                     for p in own
                 ]
                 yield pa.RecordBatch.from_pylist(pieces, schema=schema)
@@ -212,16 +225,16 @@ def _compare(pieces: DataFrame, length: int, max_pieces: int) -> DataFrame:
     return pieces.mapInArrow(compare, "row long, start long, end long, hash binary, copies long")
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH, max_pieces: int = MAX_PIECES) -> DataFrame:
+def repeated_ranges(docs: DataFrame, scratch: Scratch, length: int = LENGTH, max_pieces: int = MAX_PIECES) -> DataFrame:
     """Byte ranges (``row``, ``start``, ``end``) that together cover all repeated strings; they may overlap.
 
-    ``docs`` has a unique ``row`` and a ``body``.
+    ``docs`` has a unique ``row`` and a packed ``body``.
     """
-    pieces = written(_pieces(docs, length), "pieces")
+    pieces = scratch.write(_pieces(docs, length), "pieces")
     kinds = pieces.groupBy("gram", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "strings", "lead")).alias("one")
     )
-    kinds = written(kinds, "piece-kinds")
+    kinds = scratch.write(kinds, "piece-kinds")
     copied = kinds.where("copies > 1").select("gram", "content")
     whole = pieces.join(copied, ["gram", "content"], "left_semi")
     whole = whole.select("row", F.col("first").alias("start"), (F.col("first") + F.col("strings") + length - 1).alias("end"))
@@ -229,7 +242,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, max_pieces: int = MAX
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
     wanted = kinds.join(mixed.select("gram"), "gram", "left_semi").select("gram", "copies", "one.*")
     texts = _piece_texts(wanted, docs, length)
-    found = written(_compare(texts.repartition("gram").sortWithinPartitions("gram"), length, max_pieces), "repeats")
+    found = _compare(texts.repartition("gram").sortWithinPartitions("gram"), length, max_pieces)
+    found = scratch.write(found, "repeats")
     partial = found.where("hash is null").select("row", "start", "end")
     single = found.where("hash is not null")
     again = single.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash")
@@ -250,18 +264,25 @@ def remove_repeats(
     source = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).alias("id"),
-        F.coalesce(F.col(text), F.lit("")).alias("body"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    source = written(source, "numbered-texts")  # row numbers must not change when a task runs again
-    ranges = repeated_ranges(source.select("row", "body"), length, max_pieces)
+    scratch = Scratch(docs.sparkSession)
+    source = scratch.write(_packed(source), "numbered-texts")  # row numbers must not change when a task runs again
+    ranges = repeated_ranges(source.select("row", "body"), scratch, length, max_pieces)
     lists = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    lists = scratch.write(lists, "repeats-by-text")
+    scratch.drop("pieces", "piece-kinds", "repeats")
     joined = source.join(lists, "row", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for part, texts in text_slices(batch, "body"):
+            for part, bodies in text_slices(batch, "body"):
+                sizes: list[int] = []
                 removed, kept = [], []
-                for body, ranges in zip(texts, part.column("ranges").to_pylist()):
+                for packed, ranges in zip(bodies, part.column("ranges").to_pylist()):
+                    body = unpack(packed)
+                    sizes.append(len(body))
                     merged: list[list[int]] = []
                     for start, end in sorted((r["start"], r["end"]) for r in ranges or []):
                         if merged and start <= merged[-1][1]:
@@ -274,7 +295,7 @@ def remove_repeats(
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
-                        pa.array([len(t) for t in texts], pa.int64()),
+                        pa.array(sizes, pa.int64()),
                         pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         pa.array(kept, pa.binary()),
                     ],

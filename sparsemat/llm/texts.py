@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,3 +68,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Results that a job writes between its steps and deletes once later ones have replaced them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a result to a new folder and read it back."""
+        path = self._folders[name] = fresh_dir(self._spark, name)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete results that nothing reads any longer."""
+        for name in names:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(name))
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

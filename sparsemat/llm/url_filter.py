@@ -30,6 +30,8 @@ RULES = (
 # Words that mark a URL as an example of unwanted pages.
 UNWANTED = ("adult", "ads", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "tracker", "xxx")
 LONGEST_WORD = 20
+# Letters of one run whose contained strings are listed at once.
+RUN_BLOCK = 4096
 # Times that every word counts as seen besides, dealt to the two kinds of URL by their shares of all words: a word
 # without evidence has no weight.
 SMOOTHING = 0.1
@@ -86,28 +88,30 @@ def split_name(name: str, counts: Mapping[str, int], total: int) -> list[str]:
 
 
 def contained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every different string of up to ``LONGEST_WORD`` letters inside each run of letters."""
+    """The strings of up to ``LONGEST_WORD`` letters inside each numbered run of letters; long runs may repeat some."""
     for batch in batches:
-        for run in batch.column(0).to_pylist():
-            inside = {run[s:e] for s in range(len(run)) for e in range(s + 1, min(len(run), s + LONGEST_WORD) + 1)}
-            yield pa.RecordBatch.from_arrays([pa.array([run] * len(inside)), pa.array(list(inside))], names=["run", "word"])
+        for number, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for block in range(0, len(run), RUN_BLOCK):
+                part = run[block : block + RUN_BLOCK + LONGEST_WORD - 1]
+                starts = range(min(RUN_BLOCK, len(part)))
+                inside = {part[s:e] for s in starts for e in range(s + 1, min(len(part), s + LONGEST_WORD) + 1)}
+                columns = [pa.array([number] * len(inside), pa.int64()), pa.array(list(inside))]
+                yield pa.RecordBatch.from_arrays(columns, names=["number", "word"])
 
 
 def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Words (``tokens``) of each distinct run of letters (``run``)."""
+    """Words (``tokens``) of each distinct run of letters (``number``, ``run``)."""
     total = counts.agg(F.sum("count")).first()[0] + 1
-    known = runs.mapInArrow(contained, "run string, word string").join(counts, "word")
-    entry = F.struct("word", "count")
-    # A run without any known word has an entry too: NULL, which the list leaves out.
-    entries = known.select("run", entry.alias("entry")).unionByName(runs.select("run"), allowMissingColumns=True)
+    known = runs.select("number", "run").mapInArrow(contained, "number long, word string").join(counts, "word")
+    entries = known.groupBy("number").agg(F.collect_set(F.struct("word", "count")).alias("entries"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, found = batch.column(0), batch.column(1).to_pylist()
-            tokens = [split_name(n, {e["word"]: e["count"] for e in own}, total) for n, own in zip(names.to_pylist(), found)]
+            tokens = [split_name(n, {e["word"]: e["count"] for e in own or []}, total) for n, own in zip(names.to_pylist(), found)]
             yield pa.RecordBatch.from_arrays([names, pa.array(tokens, pa.list_(pa.string()))], names=["run", "tokens"])
 
-    grouped = entries.groupBy("run").agg(F.collect_list("entry").alias("entries"))
+    grouped = runs.join(entries, "number", "left").select("run", "entries")
     return written(grouped.mapInArrow(split, "run string, tokens array<string>"), "split-names")
 
 
@@ -115,7 +119,8 @@ def word_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
     """Naive Bayes: log odds of being unwanted (``score``) of each URL (``row``, ``name``), learned from all of them."""
     letters = F.regexp_extract_all(F.translate("name", _UPPER, _LOWER), F.lit("[a-z]+"), F.lit(0))
     runs = urls.select("row", F.explode(letters).alias("run"))
-    split = split_runs(written(runs.select("run").distinct(), "names"), counts)
+    names = runs.select("run").distinct().withColumn("number", F.monotonically_increasing_id())
+    split = split_runs(written(names, "names"), counts)  # numbers must not change when a task runs again
     marked = split.select("run", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED))).alias("unwanted"))
     kinds = written(runs.join(marked, "run").groupBy("row").agg(F.max("unwanted").alias("unwanted")), "url-kinds")
     per_run = runs.join(kinds, "row").groupBy("run").agg(
@@ -146,7 +151,8 @@ def filter_urls(
 
     The longest fitting rule decides; without one, a URL whose words make it
     likelier unwanted than not is blocked. A URL that is NULL or has no ``://``
-    has an empty host and path, no words, and is allowed.
+    has an empty host and path, no words, and is allowed. Repeated rows are judged
+    alike, each on its own; URLs may be of any length.
     """
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(page_id), host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row"))

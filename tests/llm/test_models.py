@@ -114,3 +114,12 @@ def test_rare_words_count_in_urls(spark):
     assert {r.word for r in url_filter.word_counts(pages, "html").collect()} >= {"zorvex", "quiet", "garden"}
     found = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
     assert (found[0], found[1], found[2], found[10]) == ("allow", "block", "block", "allow")
+
+
+def test_urls_with_very_long_names(spark):
+    """One run of letters may be as long as a URL gets; its words still count."""
+    names = ["casino" * 20_000, "garden" * 3, "x" * 100_000]
+    rows = [(k, f"http://a.org/{name}", "<p>garden and casino</p>") for k, name in enumerate(names)]
+    found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: len(r.path) for r in found} == {k: len(name) + 1 for k, name in enumerate(names)}
+    assert {r.page_id: r.verdict for r in found}[0] == "block"
