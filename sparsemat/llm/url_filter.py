@@ -100,19 +100,20 @@ def contained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Words (``tokens``) of each distinct run of letters (``number``, ``run``)."""
+    """Words (``tokens``) of each distinct run of letters (``number``, ``run``), by its number."""
     total = counts.agg(F.sum("count")).first()[0] + 1
     known = runs.select("number", "run").mapInArrow(contained, "number long, word string").join(counts, "word")
     entries = known.groupBy("number").agg(F.collect_set(F.struct("word", "count")).alias("entries"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, found = batch.column(0), batch.column(1).to_pylist()
+            names, found = batch.column("run"), batch.column("entries").to_pylist()
             tokens = [split_name(n, {e["word"]: e["count"] for e in own or []}, total) for n, own in zip(names.to_pylist(), found)]
-            yield pa.RecordBatch.from_arrays([names, pa.array(tokens, pa.list_(pa.string()))], names=["run", "tokens"])
+            columns = [batch.column("number"), pa.array(tokens, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["number", "tokens"])
 
-    grouped = runs.join(entries, "number", "left").select("run", "entries")
-    return written(grouped.mapInArrow(split, "run string, tokens array<string>"), "split-names")
+    grouped = runs.join(entries, "number", "left").select("number", "run", "entries")
+    return written(grouped.mapInArrow(split, "number long, tokens array<string>"), "split-names")
 
 
 def word_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
@@ -120,23 +121,25 @@ def word_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
     letters = F.regexp_extract_all(F.translate("name", _UPPER, _LOWER), F.lit("[a-z]+"), F.lit(0))
     runs = urls.select("row", F.explode(letters).alias("run"))
     names = runs.select("run").distinct().withColumn("number", F.monotonically_increasing_id())
-    split = split_runs(written(names, "names"), counts)  # numbers must not change when a task runs again
-    marked = split.select("run", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED))).alias("unwanted"))
-    kinds = written(runs.join(marked, "run").groupBy("row").agg(F.max("unwanted").alias("unwanted")), "url-kinds")
-    per_run = runs.join(kinds, "row").groupBy("run").agg(
+    names = written(names, "names")  # numbers must not change when a task runs again
+    runs = written(runs.join(names, "run").select("row", "number"), "url-names")
+    split = split_runs(names, counts)
+    marked = split.select("number", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED))).alias("unwanted"))
+    kinds = written(runs.join(marked, "number").groupBy("row").agg(F.max("unwanted").alias("unwanted")), "url-kinds")
+    per_run = runs.join(kinds, "row").groupBy("number").agg(
         F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")
     )
-    tokens = split.select("run", F.explode("tokens").alias("token"))
-    seen = tokens.join(per_run, "run").groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    tokens = split.select("number", F.explode("tokens").alias("token"))
+    seen = tokens.join(per_run, "number").groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     seen = written(seen, "token-counts")
     bad, good = (n or 0 for n in seen.agg(F.sum("bad"), F.sum("good")).first())
     share = (bad + 1) / (bad + good + 2)
     odds = (F.col("bad") + SMOOTHING * share) / (F.col("good") + SMOOTHING * (1 - share))
     weights = seen.select("token", (F.log(odds) - math.log(share / (1 - share))).alias("weight"))
-    run_weights = written(tokens.join(weights, "token").groupBy("run").agg(F.sum("weight").alias("weight")), "name-weights")
+    run_weights = written(tokens.join(weights, "token").groupBy("number").agg(F.sum("weight").alias("weight")), "name-weights")
     unwanted = kinds.where("unwanted").count()
     base = math.log((unwanted + 1) / (urls.count() - unwanted + 1))
-    sums = runs.join(run_weights, "run").groupBy("row").agg(F.sum("weight").alias("weight"))
+    sums = runs.join(run_weights, "number").groupBy("row").agg(F.sum("weight").alias("weight"))
     return urls.join(sums, "row", "left").withColumn("score", F.lit(base) + F.coalesce("weight", F.lit(0.0)))
 
 
