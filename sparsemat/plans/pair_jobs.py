@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sparsemat.operators import products, stats
 from sparsemat.operators.joins import broadcastable, lookup_join
-from sparsemat.sources.store import present_entries, valid_cells
-from sparsemat.sources.tables import read_table
+from sparsemat.sources.store import operand_entries, valid_cells
+from sparsemat.sources.tables import read_table, stored
 
 PAIR = ["left_id", "right_id"]
 
@@ -36,37 +37,37 @@ def requested_pairs(requests: DataFrame, matrices: DataFrame) -> DataFrame:
     )
 
 
-def with_long_flag(
-    groups: DataFrame, a: DataFrame, b: DataFrame, keys: list[str], bounded: bool
-) -> DataFrame:
-    """The left operand ``a`` with ``_long_ok`` per group (``groups`` carries ``keys`` and ``inner``).
+def marked_long(groups: DataFrame, entries: DataFrame) -> DataFrame:
+    """Groups (``left_id``, ``right_id``, ``inner``) with ``_long_ok``, true where 64-bit sums are proven exact.
 
-    It is true when the largest entry magnitudes of both operands times the
-    inner dimension stay below 2^62, which proves 64-bit sums exact. The flag
-    table has one row per group, so it is broadcast exactly when the group
-    table itself was proven small (``bounded``).
+    The largest magnitudes of both operands times the inner dimension then stay
+    below 2^62. Without 64-bit entries there is no such column.
     """
-    peak_a = a.groupBy(*keys).agg(F.max(F.abs(F.col("va").cast("double"))).alias("_pl"))
-    peak_b = b.groupBy(*keys).agg(F.max(F.abs(F.col("vb").cast("double"))).alias("_pr"))
-    flagged = groups.select(*keys, "inner").join(peak_a, keys, "left").join(peak_b, keys, "left")
-    ok = products.long_safe(F.coalesce("_pl", F.lit(0)), F.coalesce("_pr", F.lit(0)), F.col("inner"))
-    flags = flagged.select(*keys, ok.alias(products.LONG_OK))
-    return lookup_join(a, flags, keys, small_is_bounded=bounded)
-
-
-def tag_operands(pairs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Left operand ``(left_id, right_id, i, k, va, _long_ok)`` and right operand ``(left_id, right_id, k, j, vb)``.
-
-    The pair list is small (one row per distinct request pair) and is
-    broadcast after its size is checked; a matrix used by several pairs is
-    copied once per pair.
+    if entries.schema["v"].dataType != LongType():
+        return groups
+    peaks = entries.groupBy("matrix_id").agg(F.max(F.abs(F.col("v").cast("double"))).alias("_peak"))
+    for side in ("left", "right"):
+        own = peaks.select(F.col("matrix_id").alias(f"{side}_id"), F.coalesce("_peak", F.lit(0)).alias(f"_{side}"))
+        groups = groups.join(own, f"{side}_id", "left")
+    zero = F.lit(0.0)
+    ok = products.long_safe(F.coalesce("_left", zero), F.coalesce("_right", zero), F.col("inner"))
+    return groups.withColumn(products.LONG_OK, ok).drop("_left", "_right")
+
+
+def tag_operands(groups: DataFrame, entries: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Left operand ``keys + [i, k, va]``, with ``_long_ok`` if groups have it, and right operand ``keys + [k, j, vb]``.
+
+    The list of groups (pairs or requests) is small and broadcast after its size
+    is checked; a matrix used by several groups is copied once per group.
     """
-    keys = pairs.select(*PAIR)
-    bounded = broadcastable(keys)
-    a = lookup_join(entries.withColumnRenamed("matrix_id", "left_id"), keys, "left_id", small_is_bounded=bounded)
-    b = lookup_join(entries.withColumnRenamed("matrix_id", "right_id"), keys, "right_id", small_is_bounded=bounded)
-    a, b = products.left_operand(a, PAIR), products.right_operand(b, PAIR)
-    return with_long_flag(pairs, a, b, PAIR, bounded), b
+    flag = [products.LONG_OK] if products.LONG_OK in groups.columns else []
+    sides = [dict.fromkeys([*keys, "left_id", *flag]), dict.fromkeys([*keys, "right_id"])]
+    bounded = broadcastable(groups.select(*dict.fromkeys([*keys, "left_id", "right_id"])))
+    a, b = (
+        lookup_join(entries.withColumnRenamed("matrix_id", side), groups.select(*own), side, small_is_bounded=bounded)
+        for side, own in zip(("left_id", "right_id"), sides)
+    )
+    return products.left_operand(a, keys), products.right_operand(b, keys)
 
 
 def pair_shapes(pairs: DataFrame) -> DataFrame:
@@ -74,17 +75,15 @@ def pair_shapes(pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, F.col("left_rows").alias("n_rows"), F.col("right_cols").alias("n_cols"))
 
 
-def inner_counts(groups: DataFrame, valid: DataFrame, keys: list[str]) -> DataFrame:
-    """Upper bounds on the entries per inner index of every group's operands: ``keys + [k, _nl, _nr]``.
+def inner_counts(groups: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Entries per inner index of every group's operands: ``keys + [k, _nl, _nr]``.
 
-    ``groups`` maps each group (pair or request) to its ``left_id`` and
-    ``right_id``. Counts come from valid cells before repeated coordinates
-    are added up, so they never undercount and need no de-duplication shuffle.
+    ``groups`` maps each group (pair or request) to its ``left_id`` and ``right_id``.
     """
     left_map = groups.select(*dict.fromkeys([*keys, "left_id"]))
     right_map = groups.select(*dict.fromkeys([*keys, "right_id"]))
-    per_col = valid.groupBy("matrix_id", "j").agg(F.count(F.lit(1)).alias("_nl"))
-    per_row = valid.groupBy("matrix_id", "i").agg(F.count(F.lit(1)).alias("_nr"))
+    per_col = entries.groupBy("matrix_id", "j").agg(F.count(F.lit(1)).alias("_nl"))
+    per_row = entries.groupBy("matrix_id", "i").agg(F.count(F.lit(1)).alias("_nr"))
     left = lookup_join(
         per_col.select(F.col("matrix_id").alias("left_id"), F.col("j").alias("k"), "_nl"),
         left_map,
@@ -104,139 +103,119 @@ def cells_of(groups: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup_join(cells, ids, "matrix_id", "left_semi")
 
 
-def pair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Requested pairs and their tagged left and right operands."""
-    cells = read_table(spark, data_dir, "cells")
-    matrices = read_table(spark, data_dir, "matrices")
-    requests = read_table(spark, data_dir, "multiply_requests")
-    pairs = requested_pairs(requests, matrices)
-    valid = valid_cells(cells_of(pairs, cells), matrices)
-    a, b = tag_operands(pairs, present_entries(valid))
-    return pairs, a, b
-
+def pair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """Requested pairs, their tagged operands, and the bounds that balance their joins.
 
-def pair_bounds(spark: SparkSession, data_dir: str, pairs: DataFrame) -> dict:
-    """Keyword arguments bounding the work of each pair's joins (shapes and per-index counts)."""
-    cells = read_table(spark, data_dir, "cells")
+    Pairs, entries and counts are stored once: every later step reads them instead of deriving them again.
+    """
     matrices = read_table(spark, data_dir, "matrices")
-    counts = inner_counts(pairs, valid_cells(cells_of(pairs, cells), matrices), PAIR)
-    return {"shapes": pair_shapes(pairs), "key_counts": counts}
+    pairs = stored(requested_pairs(read_table(spark, data_dir, "multiply_requests"), matrices), "pairs")
+    entries = operand_entries(valid_cells(cells_of(pairs, read_table(spark, data_dir, "cells")), matrices))
+    pairs = stored(marked_long(pairs, entries), "pairs")
+    a, b = tag_operands(pairs, entries, PAIR)
+    counts = stored(inner_counts(pairs, entries, PAIR), "inner-counts")
+    return pairs, a, b, {"shapes": pair_shapes(pairs), "key_counts": counts}
 
 
 def partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product term ``A(i,k)*B(k,j)`` of every requested pair, before summing."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.partial_products(a, b, PAIR, **bounds)
 
 
 def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row k of B scaled by each left entry A(i,k), as a sparse map."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.scaled_rows(a, b, PAIR, **bounds)
 
 
 def row_col_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty left row beside each non-empty right column, both as sparse maps."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.row_col_pairs(a, b, PAIR, **bounds)
 
 
 def aligned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, the shared inner indices in order and the term of each."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.aligned_products(a, b, PAIR, **bounds)
 
 
 def block_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of terms within blocks of two inner indices (non-zero entries only)."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.block_partials(a, b, PAIR, 2, **bounds)
 
 
 def chunk_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell, matched terms cut into chunks of two by position and summed."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.chunk_partials(a, b, PAIR, 2, **bounds)
 
 
 def merge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product row as one sparse map, built by adding scaled rows."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.merge_rows(a, b, PAIR, **bounds)
 
 
 def matmul_element_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by joining single entries on the inner index."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.matmul_element_by_element(a, b, PAIR, **bounds)
 
 
 def matmul_row_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product as one dot product per non-empty row and column."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.matmul_row_by_column(a, b, PAIR, **bounds)
 
 
 def matmul_element_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by adding scaled rows of the right matrix."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.matmul_element_by_row(a, b, PAIR, **bounds)
 
 
 def matmul_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by blocks of two inner indices, non-zero cells only."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.matmul_blocked(a, b, PAIR, 2, **bounds)
 
 
 def matmul_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested product by aligned chunks of two matched terms."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return products.matmul_chunked(a, b, PAIR, 2, **bounds)
 
 
 def request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: product terms, inner indices used and the busiest index's terms."""
-    pairs, a, b = pair_inputs(spark, data_dir)
+    pairs, a, b, _ = pair_inputs(spark, data_dir)
     return stats.fanout(pairs, a, b, PAIR)
 
 
 def hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: the five inner indices contributing most terms, with their share."""
-    pairs, a, b = pair_inputs(spark, data_dir)
+    pairs, a, b, _ = pair_inputs(spark, data_dir)
     return stats.hot_inner_indices(a, b, PAIR, 5)
 
 
 def product_row_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: cells of the structural, all-pairs and non-zero row sets."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return stats.row_set_counts(pairs, a, b, PAIR, **bounds)
 
 
 def product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: non-zero cells, value total, min and max, for cheap comparison of results."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return stats.product_summaries(pairs, a, b, PAIR, **bounds)
 
 
 def approx_product_nnz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: estimated number of product cells, from HyperLogLog sketches."""
-    pairs, a, b = pair_inputs(spark, data_dir)
-    bounds = pair_bounds(spark, data_dir, pairs)
+    pairs, a, b, bounds = pair_inputs(spark, data_dir)
     return stats.approx_product_nnz(pairs, a, b, PAIR, **bounds)
 
 
@@ -246,5 +225,5 @@ def approx_hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     matrices = read_table(spark, data_dir, "matrices")
     requests = read_table(spark, data_dir, "multiply_requests")
     pairs = requested_pairs(requests, matrices)
-    a, b = tag_operands(pairs, valid_cells(cells_of(pairs, cells), matrices))
+    a, b = tag_operands(pairs, valid_cells(cells_of(pairs, cells), matrices), PAIR)
     return stats.approx_hot_inner_indices(a, b, PAIR)

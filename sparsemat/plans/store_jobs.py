@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparsemat.functions.names import result_name
 from sparsemat.operators import cells as cell_ops
 from sparsemat.operators import vectors
-from sparsemat.operators.joins import lookup_join
-from sparsemat.sources.store import present_entries, quarantined_cells, valid_cells
+from sparsemat.operators.joins import balanced_join, lookup_join
+from sparsemat.sources.store import operand_entries, present_entries, quarantined_cells, valid_cells
 from sparsemat.sources.tables import read_table
 from sparsemat.types import DEC
 
@@ -102,7 +102,7 @@ def matrix_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(~ok, 1)).alias("n_invalid"),
         F.sum(F.when(ok, F.col("v").cast(DEC))).alias("value_sum"),
     )
-    entries = present_entries(tagged.where(ok))
+    entries = operand_entries(tagged.where(ok))
     per_entry = entries.groupBy("matrix_id").agg(
         F.count(F.lit(1)).alias("n_present"), F.count(F.when(F.col("v") == 0, 1)).alias("n_zero")
     )
@@ -140,8 +140,8 @@ def latest_matrix_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of registered matrices (itself included) with left columns = right rows.
 
-    An equi-join on the inner dimension; matrices sharing one dimension meet
-    only each other, never the whole registry.
+    An equi-join on the inner dimension, split where one dimension is very common;
+    matrices sharing one dimension meet only each other, never the whole registry.
     """
     matrices = read_table(spark, data_dir, "matrices")
     left = matrices.select(
@@ -150,7 +150,7 @@ def conformable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     right = matrices.select(
         F.col("matrix_id").alias("right_id"), F.col("name").alias("rn"), F.col("n_rows").alias("inner"), "n_cols"
     )
-    return left.join(right, "inner").select(
+    return balanced_join(left, right, ["inner"]).select(
         "left_id",
         "right_id",
         "n_rows",

@@ -8,10 +8,14 @@ the sum of those cells (which may be 0). Absent entries are 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsemat.operators.joins import lookup_join
+from sparsemat.sources.tables import stored
+from sparsemat.types import DEC
 
 CELL_COLUMNS = ["matrix_id", "i", "j", "v"]
 
@@ -59,3 +63,23 @@ def present_entries(valid: DataFrame, keys: list[str] | None = None) -> DataFram
     """
     keys = keys or ["matrix_id"]
     return valid.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
+
+
+def operand_entries(valid: DataFrame, keys: Sequence[str] = ("matrix_id",)) -> DataFrame:
+    """Present entries with exact values, added up once and stored for all steps of a product.
+
+    Values are summed in two halves of 32 bits, which no sum can wrap. ``v`` is
+    BIGINT, or DECIMAL(38,0) if any of them needs more than 64 bits.
+    """
+    half, mask = 1 << 32, (1 << 32) - 1
+    sums = valid.groupBy(*keys, "i", "j").agg(
+        F.sum(F.shiftright("v", 32)).alias("_high"), F.sum(F.col("v").bitwiseAND(F.lit(mask))).alias("_low")
+    )
+    high, low = F.col("_high") + F.shiftright("_low", 32), F.col("_low").bitwiseAND(F.lit(mask))
+    fits = high.between(F.lit(-(half >> 1)), F.lit((half >> 1) - 1))
+    long, wide = F.shiftleft(high, 32).bitwiseOR(low), high.cast(DEC) * F.lit(half) + low
+    entries = sums.select(*keys, "i", "j", F.when(fits, long).alias("v"), F.when(~fits, wide).cast(DEC).alias("wide"))
+    entries = stored(entries, "entries")
+    if entries.where(F.col("wide").isNotNull()).isEmpty():
+        return entries.drop("wide")
+    return entries.select(*keys, "i", "j", F.coalesce(F.col("v").cast(DEC), "wide").alias("v"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sparsemat.operators import products, vectors
 from sparsemat.operators.joins import balanced_join
-from sparsemat.plans import generation_jobs, pair_jobs, request_jobs, text_jobs
+from sparsemat.plans import generation_jobs, pair_jobs, request_jobs, store_jobs, text_jobs
 from sparsemat.sources import coo_files, versions
+from sparsemat.sources.store import operand_entries
 
 LINES = "file_id BIGINT, line_no BIGINT, line STRING"
 FILES = "file_id BIGINT, path STRING, n_bytes BIGINT, modified_at TIMESTAMP"
@@ -100,7 +101,7 @@ def test_smallest_long_and_far_indices(spark):
     matrices = spark.createDataFrame([(1, "a", "L", 1, 1), (2, "b", "R", 1, 1)], MATRICES)
     pairs = pair_jobs.requested_pairs(spark.createDataFrame([(1, 2)], "left_id BIGINT, right_id BIGINT"), matrices)
     entries = spark.createDataFrame([(1, 1, 1, -(2**63)), (2, 1, 1, 3)], CELLS)
-    a, b = pair_jobs.tag_operands(pairs, entries)
+    a, b = pair_jobs.tag_operands(pair_jobs.marked_long(pairs, entries), entries, pair_jobs.PAIR)
     assert products.matmul_element_by_element(a, b, pair_jobs.PAIR).first().v == -3 * 2**63
     a, b = operands(spark, [(1, 1, 2), (7, 2, 1)], [(1, 1, 3), (1, 3_000_000_000, 4)])
     found = products.matmul_row_by_column(a, b, KEY)
@@ -128,7 +129,31 @@ def test_tagged_reading_checks_lines(spark, scratch):
         coo_files.read_tagged(spark, [f"{scratch}/L_matrix_a_2_2"]).collect()
 
 
-def test_only_requested_matrices_are_aggregated(spark, sf_small):
-    _, a, _ = pair_jobs.pair_inputs(spark, sf_small)
-    plan = a._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in plan[plan.index("sum(v"):]
+def test_only_requested_matrices_are_aggregated(spark, sf_small, monkeypatch):
+    add_up, summed = pair_jobs.operand_entries, []
+    monkeypatch.setattr(pair_jobs, "operand_entries", lambda valid: summed.append(valid) or add_up(valid))
+    pairs = pair_jobs.pair_inputs(spark, sf_small)[0]
+    wanted = {matrix for pair in pairs.collect() for matrix in (pair.left_id, pair.right_id)}
+    assert {row.matrix_id for row in summed[0].select("matrix_id").distinct().collect()} <= wanted
+
+
+def test_sums_beyond_64_bits_are_exact(spark, scratch):
+    """Two largest longs at one place; the other matrix of the store is as usual."""
+    most = 2**63 - 1
+    matrices = spark.createDataFrame([(1, "a", "L", 1, 1), (2, "b", "R", 1, 1)], MATRICES)
+    cells = spark.createDataFrame([(1, 1, 1, most), (1, 1, 1, most), (2, 1, 1, -3), (2, 1, 1, 1)], CELLS)
+    settings = [("spark", 0), ("spark", 1), ("spark", 2), ("spark", 3), ("hadoop", 3)]
+    requests = [(k, 1, 2, engine, algo, None, None) for k, (engine, algo) in enumerate(settings)]
+    requests = spark.createDataFrame(requests, REQUESTS)
+    found = request_jobs.run_requests(requests, matrices, cells, scratch)
+    assert rows(found) == [(k, 1, 1, Decimal(-4 * most)) for k in range(5)]
+    for table, name in ((matrices, "matrices"), (cells, "cells")):
+        table.write.parquet(f"{scratch}/tables/{name}.parquet")
+    profile = store_jobs.matrix_profiles(spark, f"{scratch}/tables").where("matrix_id = 1").first()
+    assert (profile.value_sum, profile.n_present, profile.n_repeated) == (2 * most, 1, 1)
+
+
+def test_negative_and_mixed_sums_are_exact(spark):
+    values = [[-1], [-(2**63)], [2**63 - 1, 1], [-(2**63), -1], [2**40, -(2**41)], [-(2**32), 5], [0, 0]]
+    cells = spark.createDataFrame([(k, 1, 1, v) for k, own in enumerate(values) for v in own], CELLS)
+    assert {r.matrix_id: int(r.v) for r in operand_entries(cells).collect()} == dict(enumerate(map(sum, values)))

@@ -48,7 +48,7 @@ def test_approx_product_nnz_within_five_percent(spark, sf_small):
 def test_approx_hot_indices_bracket_exact_shares(spark, sf_small):
     approx = {(r["left_id"], r["right_id"], r["k"]) for r in pair_jobs.approx_hot_inner_indices(spark, sf_small).collect()}
     terms = pair_jobs.request_fanout(spark, sf_small)
-    pairs, a, b = pair_jobs.pair_inputs(spark, sf_small)
+    pairs, a, b, _ = pair_jobs.pair_inputs(spark, sf_small)
     from sparsemat.operators.stats import inner_terms
 
     per_k = inner_terms(a, b, pair_jobs.PAIR).join(terms.select(*pair_jobs.PAIR, F.col("n_terms").alias("_t")), pair_jobs.PAIR)
