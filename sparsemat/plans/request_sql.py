@@ -69,3 +69,26 @@ UNION ALL
 SELECT g.request_id, g.i, g.j, CAST(COALESCE(s.v, 0) AS DECIMAL(38,0)) AS v
 FROM grid g LEFT JOIN structural s USING (request_id, i, j)
 """
+
+# Zero cells count for nothing here, so every strategy has the same figures.
+PUBLISH_RESULTS = "WITH" + ENTRIES + """,
+ok AS (
+  SELECT q.*, 'result_' || l.name || '_X_' || r.name || '_' || l.n_rows || '_' || r.n_cols AS result_name,
+    lower(trim(q.engine, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS eng
+  FROM multiply_requests q
+  JOIN matrices l ON l.matrix_id = q.left_id JOIN matrices r ON r.matrix_id = q.right_id AND l.n_cols = r.n_rows
+), runs AS (
+  SELECT result_name, left_id, right_id, min((requested_at, request_id)) AS run
+  FROM ok WHERE eng IN ('spark', 'hadoop') AND algo BETWEEN 0 AND 3 AND NOT (algo = 3 AND COALESCE(block_len, 2) < 1)
+  GROUP BY result_name, left_id, right_id, algo, CASE WHEN algo = 3 THEN eng END
+), latest AS (
+  SELECT result_name, max(run)[2] AS request_id, COUNT(*) - 1 AS n_replaced,
+    arg_max(left_id, run) AS left_id, arg_max(right_id, run) AS right_id
+  FROM runs GROUP BY result_name
+), found AS (
+  SELECT q.result_name, SUM(CAST(a.v AS HUGEINT) * b.v) AS v
+  FROM latest q JOIN entries a ON a.matrix_id = q.left_id JOIN entries b ON b.matrix_id = q.right_id AND a.j = b.i
+  GROUP BY q.result_name, a.i, b.j
+), sums AS (SELECT result_name, COUNT(*) FILTER (WHERE v <> 0) AS n_nonzero, SUM(v) AS v_sum FROM found GROUP BY result_name)
+SELECT result_name, request_id, n_replaced, COALESCE(n_nonzero, 0) AS n_nonzero, CAST(COALESCE(v_sum, 0) AS DECIMAL(38,0)) AS v_sum
+FROM latest LEFT JOIN sums USING (result_name)"""

@@ -185,3 +185,38 @@ SELECT location, i, j, COUNT(*) AS n_entries, CAST(SUM(v) AS DECIMAL(38,0)) AS v
 STREAM_CATALOG_FILES = "WITH" + LOCATED_FILES + """
 SELECT location, kind, side, name, n_rows, n_cols, COUNT(*) AS n_files, CAST(SUM(n_bytes) AS BIGINT) AS n_bytes
 FROM lf GROUP BY location, kind, side, name, n_rows, n_cols"""
+
+# Cells of folder products that differ with and without the entries of late lines.
+REFRESH_FOLDER_PRODUCTS = "WITH" + CLASSIFIED + ",\n" + FOLDERS.replace(LOCATED_FILES + ",\n", "", 1) + """,
+timed AS (
+  SELECT ve.folder, ve.side, ve.i, ve.j, CAST(ve.v AS HUGEINT) AS v, t.late
+  FROM ve JOIN (
+    SELECT DISTINCT l.file_id, l.line_no, l.read_at > f.modified_at + INTERVAL 24 HOURS AS late
+    FROM entry_lines l JOIN matrix_files f USING (file_id)
+  ) t USING (file_id, line_no)
+  JOIN fc ON fc.folder = ve.folder AND fc.ready
+  WHERE ve.kind = 'operand'
+), touched AS (SELECT DISTINCT folder FROM timed WHERE late),
+ent AS (
+  SELECT folder, side, i, j, SUM(v) AS new_v, SUM(CASE WHEN late THEN 0 ELSE v END) AS old_v
+  FROM timed SEMI JOIN touched USING (folder) GROUP BY ALL
+)
+SELECT a.folder, a.i, b.j, CAST(SUM(a.old_v * b.old_v) AS DECIMAL(38,0)) AS old_v,
+  CAST(SUM(a.new_v * b.new_v) AS DECIMAL(38,0)) AS new_v
+FROM ent a JOIN ent b ON a.folder = b.folder AND a.j = b.i AND a.side = 'L' AND b.side = 'R'
+GROUP BY a.folder, a.i, b.j HAVING SUM(a.old_v * b.old_v) <> SUM(a.new_v * b.new_v)"""
+
+# What the lines of each UTC day change in each location.
+LOAD_NEW_LINES = "WITH" + CLASSIFIED + """,
+landed AS (SELECT DISTINCT file_id, line_no, CAST(read_at AS DATE) AS load_date FROM entry_lines),
+taken AS (SELECT cl.*, load_date FROM cl JOIN landed USING (file_id, line_no) WHERE status <> 'blank'),
+cells_of_day AS (SELECT location, load_date, i, j, SUM(v) AS v FROM taken WHERE status = 'valid' GROUP BY ALL),
+gains AS (SELECT location, load_date, COUNT(*) FILTER (WHERE v <> 0) AS n_changed, SUM(v) AS gain FROM cells_of_day GROUP BY ALL),
+counts AS (
+  SELECT location, load_date, COUNT(*) FILTER (WHERE status = 'valid') AS n_valid,
+    COUNT(*) FILTER (WHERE status <> 'valid') AS n_bad
+  FROM taken GROUP BY ALL
+)
+SELECT location, load_date, n_valid, n_bad, COALESCE(n_changed, 0) AS n_changed,
+  CAST(SUM(COALESCE(gain, 0)) OVER (PARTITION BY location ORDER BY load_date) AS DECIMAL(38,0)) AS v_sum
+FROM counts LEFT JOIN gains USING (location, load_date)"""

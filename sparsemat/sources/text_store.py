@@ -9,6 +9,8 @@ Lines are identified by ``(file_id, line_no)``; delivered copies count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,15 +80,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def classified_lines(files: DataFrame, lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Distinct lines of location files with their outcome.
 
     Columns: location, folder, kind, side, file_id, line_no, line, status, i, j, v.
     ``status`` is blank, fields, number, shape or valid; i, j, v are set only
-    for valid lines.
+    for valid lines. ``extra`` names further columns of the lines to keep.
     """
     locs = file_locations(files).select("file_id", *LOCATION_COLUMNS)
-    joined = lookup_join(distinct_lines(lines).select("file_id", "line_no", "line"), locs, "file_id")
+    joined = lookup_join(distinct_lines(lines).select("file_id", "line_no", "line", *extra), locs, "file_id")
     pi, pj, pv = parsed_fields(F.col("line"))
     parsed = fenced(joined, _i=pi, _j=pj, _v=pv)
     i, j, v = F.col("_i"), F.col("_j"), F.col("_v")
@@ -105,6 +107,7 @@ def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(valid, i).alias("i"),
         F.when(valid, j).alias("j"),
         F.when(valid, v).alias("v"),
+        *extra,
     )
 
 
