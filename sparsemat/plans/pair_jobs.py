@@ -103,14 +103,18 @@ def cells_of(groups: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup_join(cells, ids, "matrix_id", "left_semi")
 
 
-def pair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
-    """Requested pairs, their tagged operands, and the bounds that balance their joins.
+def pair_inputs(
+    spark: SparkSession, data_dir: str, multiplied: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """Requested pairs, their tagged operands, and, if they are to be ``multiplied``, the bounds that balance their joins.
 
     Pairs, entries and counts are stored once: every later step reads them instead of deriving them again.
     """
     matrices = read_table(spark, data_dir, "matrices")
     pairs = stored(requested_pairs(read_table(spark, data_dir, "multiply_requests"), matrices), "pairs")
     entries = operand_entries(valid_cells(cells_of(pairs, read_table(spark, data_dir, "cells")), matrices))
+    if not multiplied:
+        return pairs, *tag_operands(pairs, entries, PAIR), {}
     pairs = stored(marked_long(pairs, entries), "pairs")
     a, b = tag_operands(pairs, entries, PAIR)
     counts = stored(inner_counts(pairs, entries, PAIR), "inner-counts")
@@ -191,13 +195,13 @@ def matmul_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: product terms, inner indices used and the busiest index's terms."""
-    pairs, a, b, _ = pair_inputs(spark, data_dir)
+    pairs, a, b, _ = pair_inputs(spark, data_dir, multiplied=False)
     return stats.fanout(pairs, a, b, PAIR)
 
 
 def hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: the five inner indices contributing most terms, with their share."""
-    pairs, a, b, _ = pair_inputs(spark, data_dir)
+    pairs, a, b, _ = pair_inputs(spark, data_dir, multiplied=False)
     return stats.hot_inner_indices(a, b, PAIR, 5)
 
 
