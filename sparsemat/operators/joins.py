@@ -99,6 +99,7 @@ def balanced_join(
     rows_per_task: int = ROWS_PER_TASK,
     work_bound: DataFrame | None = None,
     key_counts: DataFrame | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that splits keys producing more than ``rows_per_task`` rows.
 
@@ -113,6 +114,8 @@ def balanced_join(
     cells before repeated coordinates are added up); they replace the two
     aggregations over ``left`` and ``right``, which are usually far costlier
     to recompute.
+
+    ``rows_per_partition`` is lower where each joined row takes much work.
     """
     keys = list(keys)
     risky = None
@@ -140,7 +143,7 @@ def balanced_join(
         F.sum(work).alias("total"), F.count(F.when(work > F.lit(rows_per_task), 1)).alias("n_hot")
     ).first()
     total, n_hot = int(plan["total"] or 0), int(plan["n_hot"] or 0)
-    n_parts = max(1, math.ceil(total / ROWS_PER_PARTITION))
+    n_parts = max(1, math.ceil(total / rows_per_partition))
     if n_hot == 0:
         if n_parts <= 1:
             return left.join(right, keys)

@@ -26,7 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparsemat.operators.joins import ROWS_PER_TASK, balanced_join
+from sparsemat.operators.joins import ROWS_PER_TASK, balanced_join, lookup_join
+from sparsemat.operators.tiles import MIN_TERMS, packed, tile_products, well_filled
+from sparsemat.sources.tables import stored
 from sparsemat.types import DEC
 
 STRATEGIES = ("element_by_element", "row_by_column", "element_by_row", "blocked", "chunked")
@@ -238,10 +240,37 @@ def block_partials(
     return _sum_products(blocked, [*keys, "i", "j", "blk"])
 
 
-def matmul_blocked(a: DataFrame, b: DataFrame, keys: Sequence[str], block_len: int | Column = 2, **kw) -> DataFrame:
-    """Sum block partials per cell and keep the non-zero cells (non-zero row set)."""
-    partials = block_partials(a, b, keys, block_len, **kw)
-    return _sum_cells(partials, keys).where(F.col("v") != 0)
+def matmul_blocked(
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    block_len: int | Column = 2,
+    min_terms: int = MIN_TERMS,
+    key_counts: DataFrame | None = None,
+    **kw,
+) -> DataFrame:
+    """Multiply block by block and keep the non-zero cells (non-zero row set).
+
+    Where 64-bit sums are proven exact and ``key_counts`` show that tiles hold
+    ``min_terms`` terms a pair, whole tiles are multiplied, each covering many
+    blocks. All other groups sum block partials per cell. Cells do not depend on ``block_len``.
+    """
+    _check_length(block_len)
+    keys = list(keys)
+    a, b = a.where(F.col("va") != 0), b.where(F.col("vb") != 0)
+    if LONG_OK not in a.columns or key_counts is None:
+        partials = block_partials(a, b, keys, block_len, key_counts=key_counts, **kw)
+        return _sum_cells(partials, keys).where(F.col("v") != 0)
+    a_tiles = stored(packed(a.where(LONG_OK), keys, "i", "va", "a"), "left-tiles")
+    b_tiles = stored(packed(b.join(a_tiles.select(*keys).distinct(), keys, "left_semi"), keys, "j", "vb", "b"), "right-tiles")
+    tiled = well_filled(a_tiles, b_tiles, key_counts, keys, min_terms)
+    whole = tile_products(lookup_join(a_tiles, tiled, keys), b_tiles, keys).withColumn("v", _exact("v"))
+    rest = lookup_join(a, tiled, keys, "left_anti")
+    if rest.isEmpty():
+        return whole
+    counts = lookup_join(key_counts, tiled, keys, "left_anti")
+    partials = block_partials(rest, b, keys, block_len, key_counts=counts, **kw)
+    return whole.unionByName(_sum_cells(partials, keys).where(F.col("v") != 0))
 
 
 def chunk_partials(
