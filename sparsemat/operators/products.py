@@ -40,6 +40,8 @@ LONG_OK = "_long_ok"
 LONG_LIMIT = float(2**62)
 # Cells of an all-pairs grid that one task lays out.
 GRID_CELLS_PER_TASK = 2_000_000
+# Columns that a segment of a row covers.
+SEGMENT = 4096
 
 
 def long_safe(max_left: Column, max_right: Column, inner: Column) -> Column:
@@ -140,39 +142,52 @@ def matmul_element_by_element(a: DataFrame, b: DataFrame, keys: Sequence[str], *
     return _sum_products(_joined(a, b, keys, **kw), [*keys, "i", "j"])
 
 
-def scaled_rows(
+def _entry_counts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Entries of both sides per inner index: ``keys + [k, _nl, _nr]``."""
+    left, right = (side.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias(n)) for side, n in ((a, "_nl"), (b, "_nr")))
+    return left.join(right, [*keys, "k"])
+
+
+def _beside_rows(
     a: DataFrame,
     b: DataFrame,
     keys: Sequence[str],
+    segment: Column,
     shapes: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
+    """Each entry of A beside the segments of row ``k`` of B, gathered as ``_row``; tasks are sized by terms."""
+    rows = b.groupBy(*keys, "k", segment.alias("_segment")).agg(F.collect_list(F.struct("j", "vb")).alias("_row"))
+    counts = _entry_counts(a, b, keys) if key_counts is None else key_counts
+    bound = _bound(shapes, keys, F.col("n_rows") * F.col("n_cols"))
+    return balanced_join(a, rows, [*keys, "k"], rows_per_task, bound, counts).drop("_segment")
+
+
+def scaled_rows(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
     """Row ``k`` of B scaled by each entry ``A(i,k)``: ``keys + [i, k, vec]`` with ``vec: j -> A(i,k)*B(k,j)``."""
-    keys = list(keys)
-    rows = b.groupBy(*keys, "k").agg(F.map_from_entries(F.collect_list(F.struct("j", "vb"))).alias("_row"))
-    counts = None if key_counts is None else key_counts.select(*keys, "k", "_nl", F.lit(1).alias("_nr"))
-    joined = balanced_join(a, rows, keys + ["k"], rows_per_task, _bound(shapes, keys, F.col("n_rows")), counts)
-    scaled = F.transform_values("_row", lambda j, y: _exact("va") * _exact(y))
-    return joined.select(*keys, "i", "k", scaled.alias("vec"))
+    joined = _beside_rows(a, b, keys, F.lit(0), **kw)
+    scaled = F.transform("_row", lambda e: F.struct(e["j"], _exact("va") * _exact(e["vb"])))
+    return joined.select(*keys, "i", "k", F.map_from_entries(scaled).alias("vec"))
 
 
-def _scaled_terms(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
-    rows = scaled_rows(a, b, keys, **kw)
-    return rows.select(*keys, "i", F.explode("vec").alias("j", "v"))
+def matmul_element_by_row(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
+    """Scale rows of B by entries of A and add the scaled rows per output cell (structural row set).
+
+    Rows of B travel in segments of ``SEGMENT`` columns, so that no row, however long, has to fit in one task.
+    """
+    segment = _block_of(F.col("j"), SEGMENT)
+    joined = _beside_rows(a, b, keys, segment, **kw)
+    flags = [LONG_OK] if LONG_OK in joined.columns else []
+    return _sum_products(joined.select(*keys, "i", "va", *flags, F.inline("_row")), [*keys, "i", "j"])
 
 
 def merge_rows(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
     """Add up the scaled rows of each left row into one product row: ``keys + [i, vec]``."""
-    cells = _sum_cells(_scaled_terms(a, b, keys, **kw), keys)
+    cells = matmul_element_by_row(a, b, keys, **kw)
     return cells.groupBy(*keys, "i").agg(F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("vec"))
 
 
-def matmul_element_by_row(a: DataFrame, b: DataFrame, keys: Sequence[str], **kw) -> DataFrame:
-    """Scale rows of B by entries of A and add the scaled rows per output cell (structural row set)."""
-    return _sum_cells(_scaled_terms(a, b, keys, **kw), keys)
-
-
 def nonempty_grid(
     a: DataFrame,
     b: DataFrame,

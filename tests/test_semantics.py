@@ -118,6 +118,18 @@ def test_block_and_chunk_length_do_not_change_the_product(spark, length):
     assert chunked == structural
 
 
+def test_long_rows_are_cut_and_hot_indices_are_split(spark, monkeypatch):
+    # Inner index 2 is full on both sides and makes nearly all terms.
+    da, db = np.eye(12, 5, dtype=int), np.eye(5, 40, dtype=int)
+    da[:, 1], db[1] = 3, np.arange(1, 41)
+    a, b = operands(spark, da, db)
+    expected = cells_of(products.matmul_element_by_element(a, b, KEY))
+    monkeypatch.setattr(products, "SEGMENT", 7)
+    assert cells_of(products.matmul_element_by_row(a, b, KEY, rows_per_task=50)) == expected
+    rows = products.scaled_rows(a, b, KEY, rows_per_task=50).where("i = 4 and k = 2").collect()
+    assert [{j: int(v) for j, v in r["vec"].items()} for r in rows] == [{j: 3 * j for j in range(1, 41)}]
+
+
 def test_zero_length_is_refused(spark):
     a, b = operands(spark, [[1]], [[1]])
     with pytest.raises(ValueError):
