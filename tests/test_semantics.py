@@ -130,6 +130,18 @@ def test_long_rows_are_cut_and_hot_indices_are_split(spark, monkeypatch):
     assert [{j: int(v) for j, v in r["vec"].items()} for r in rows] == [{j: 3 * j for j in range(1, 41)}]
 
 
+@pytest.mark.parametrize("block", [1, 4, 7, 1_000_000])
+def test_gaps_are_filled_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(cell_ops, "GRID_BLOCK_CELLS", block)
+    rows = [(1, 1, 1, 5), (1, 1, 1, 2), (1, 2, 3, -4), (1, 3, 5, 9), (1, 4, 1, 8), (2, 2, 2, 3), (9, 1, 1, 1)]
+    given = spark.createDataFrame(rows, "m BIGINT, i BIGINT, j BIGINT, v BIGINT")
+    shapes = spark.createDataFrame([(1, 3, 5), (2, 2, 2), (3, 1, 4), (4, 0, 3)], "m BIGINT, n_rows BIGINT, n_cols BIGINT")
+    found = sorted(tuple(r) for r in cell_ops.zero_fill(given, shapes, KEY).collect())
+    values = {(1, 1, 1): 7, (1, 2, 3): -4, (1, 3, 5): 9, (2, 2, 2): 3}
+    every = [(m, i, j) for m, r, c in [(1, 3, 5), (2, 2, 2), (3, 1, 4)] for i in range(1, r + 1) for j in range(1, c + 1)]
+    assert found == [(*cell, values.get(cell, 0)) for cell in every]
+
+
 def test_zero_length_is_refused(spark):
     a, b = operands(spark, [[1]], [[1]])
     with pytest.raises(ValueError):
