@@ -130,7 +130,13 @@ def test_long_rows_are_cut_and_hot_indices_are_split(spark, monkeypatch):
     assert [{j: int(v) for j, v in r["vec"].items()} for r in rows] == [{j: 3 * j for j in range(1, 41)}]
 
 
-@pytest.mark.parametrize("multiply", [products.matmul_element_by_element])
+@pytest.mark.parametrize(
+    "multiply",
+    [
+        products.matmul_element_by_element,
+        products.block_partials,
+    ],
+)
 def test_terms_are_added_up_where_they_arise(spark, multiply):
     a, b = operands(spark, np.ones((6, 5), dtype=int), np.ones((5, 4), dtype=int))
     plan = multiply(a, b, KEY)._jdf.queryExecution().executedPlan().toString()
