@@ -139,6 +139,7 @@ def test_long_rows_are_cut_and_hot_indices_are_split(spark, monkeypatch):
         products.matmul_row_by_column,
         products.chunk_partials,
         products.matmul_chunked,
+        products.aligned_products,
     ],
 )
 def test_terms_are_added_up_where_they_arise(spark, multiply):
