@@ -56,9 +56,36 @@ def test_nearest_columns(spark, monkeypatch):
     # A full row whose work is cut into many parts gives the same result.
     join = similarity_jobs.balanced_join
     monkeypatch.setattr(similarity_jobs, "balanced_join", lambda *args: join(*args, rows_per_task=5))
+    by_cell = similarity_jobs.joined_by_cell
+    monkeypatch.setattr(similarity_jobs, "joined_by_cell", lambda *args: by_cell(*args, rows_per_task=5))
     check_nearest(most_similar_columns(*tables(spark, given)), given)
 
 
+def test_nearest_columns_in_tiles(spark, monkeypatch):
+    """Tiles much smaller than the matrices, with empty ones between them."""
+    for name, value in {"SIDE": 4, "ROWS": 3, "MIN_TERMS": 0, "PIECES_PER_TASK": 5}.items():
+        monkeypatch.setattr(similarity_jobs, name, value)
+    rng = np.random.default_rng(6)
+    gap = sparse(rng, 10, 17, 0.5)
+    gap[:, 4:12] = 0
+    given = {
+        1: sparse(rng, 12, 9, 0.4),
+        2: sparse(rng, 31, 20, 0.08),
+        3: gap,
+        4: np.array([[1, -1], [0, -1]]),
+        5: np.array([[0, 7], [0, 1]]),
+        6: np.array([[1, -1, 0, 0, 0], [0, 0, 0, 0, 3]]),
+    }
+    check_nearest(most_similar_columns(*tables(spark, given)), given)
+
+
+def test_many_pairs_of_columns_are_never_shuffled(spark):
+    given = {1: np.arange(1, 601)[None, :]}
+    found = most_similar_columns(*tables(spark, given))
+    assert "MapInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    check_nearest(found, given)
+
+
 def exact_ranks(a: np.ndarray) -> np.ndarray:
     n = len(a)
     links = (a != 0).astype(float)
