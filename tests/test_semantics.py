@@ -1,6 +1,7 @@
 """Behaviour of the operators on small matrices built here, checked against NumPy or by hand."""
 
 import os
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -294,3 +295,11 @@ def test_matrix_powers_match_numpy(spark):
         exact = np.linalg.matrix_power(d, p)
         got = cells_of(out.where(F.col("power") == p))
         assert got == [(i + 1, j + 1, int(exact[i, j])) for i in range(3) for j in range(3)]
+
+
+def test_small_numbers_are_multiplied_in_64_bits(spark):
+    from sparsemat.plans.request_jobs import _times
+
+    entries = spark.createDataFrame([(1, 1, 1, 7), (1, 1, 2, -3)], "m long, i long, j long, v long")
+    plan = _times(entries, entries, ["m"])._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"va#\d+L \* vb#\d+L", plan)
