@@ -297,6 +297,23 @@ def test_matrix_powers_match_numpy(spark):
         assert got == [(i + 1, j + 1, int(exact[i, j])) for i in range(3) for j in range(3)]
 
 
+def test_products_mix_matrices_within_and_beyond_64_bits(spark):
+    from sparsemat.plans.request_jobs import powers
+
+    big = 3 * 10**9  # its square needs more than 62 bits
+    cells = [(1, 1, 1, 2), (1, 1, 2, -3), (1, 2, 1, 5), (2, 1, 1, big), (2, 1, 2, 1), (2, 2, 2, -big)]
+    entries = spark.createDataFrame(cells, "m long, i long, j long, v long")
+    found = {(r.m, r.power, r.i, r.j): int(r.v) for r in powers(entries, 3, ["m"]).collect()}
+    expected = {}
+    for m, a in ((1, [[2, -3], [5, 0]]), (2, [[big, 1], [0, -big]])):
+        power = a
+        for p in (2, 3):
+            power = [[sum(power[i][k] * a[k][j] for k in (0, 1)) for j in (0, 1)] for i in (0, 1)]
+            expected |= {(m, p, i + 1, j + 1): power[i][j] for i in (0, 1) for j in (0, 1)}
+    del expected[2, 2, 2, 1], expected[2, 3, 2, 1]  # row 2 and column 1 share no index
+    assert found == expected
+
+
 def test_small_numbers_are_multiplied_in_64_bits(spark):
     from sparsemat.plans.request_jobs import _times
 
