@@ -3,9 +3,11 @@
 import os
 import re
 from decimal import Decimal
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsemat.functions.names import parse_matrix_name
@@ -320,3 +322,21 @@ def test_small_numbers_are_multiplied_in_64_bits(spark):
     entries = spark.createDataFrame([(1, 1, 1, 7), (1, 1, 2, -3)], "m long, i long, j long, v long")
     plan = _times(entries, entries, ["m"])._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"va#\d+L \* vb#\d+L", plan)
+
+
+def test_dense_products_with_and_without_more_cells_than_entries(spark):
+    from sparsemat.plans.text_jobs import dense_products
+
+    tall = np.array([[2], [0], [-3], [4]])
+    wide = np.array([[5, 0, 0, 6, 1]])
+    line = np.arange(1, 13)[None, :]
+    given = {1: (tall, wide), 2: (line, line.T), 3: (np.array([[1, 1], [0, 2]]), np.array([[1, 0], [-1, 0]]))}
+    left, right = (
+        reduce(DataFrame.unionByName, [coo(spark, pair[side], key) for key, pair in given.items()]) for side in (0, 1)
+    )
+    shapes = spark.createDataFrame([(m, len(a), b.shape[1]) for m, (a, b) in given.items()], "m long, n_rows long, n_cols long")
+    found = dense_products(products.left_operand(left, KEY), products.right_operand(right, KEY), shapes, KEY).collect()
+    expected = {(m, i + 1): [int(v) for v in row] for m, (a, b) in given.items() for i, row in enumerate(a @ b)}
+    assert len(found) == len(expected)
+    assert {(r.m, r.i): [int(v) for v in r.vals] for r in found} == expected
+    assert all(r.text == str(expected[r.m, r.i]) for r in found)
