@@ -63,7 +63,7 @@ def sort_cells_lexical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten entries of every matrix in row-major order."""
-    return cell_ops.head_cells(store_entries(spark, data_dir), 10)
+    return cell_ops.head_cells(store_valid_cells(spark, data_dir), 10)
 
 
 def row_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparsemat.operators import cells as cell_ops
 from sparsemat.plans import pair_jobs, text_jobs
 from sparsemat.sources.tables import read_table
 from sparsemat.streaming import stream_jobs
@@ -68,3 +69,12 @@ def test_product_plans_have_no_python_and_no_cross_join(spark, sf_small, name):
     plan = getattr(pair_jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
+
+
+def test_heads_are_taken_before_the_shuffle_and_repeats_add_up(spark):
+    cells = [(1, 1, j, 1) for j in range(1, 6)] + [(1, 1, 2, 5), (1, 1, 2, -7), (2, 3, 3, 4)]
+    found = cell_ops.head_cells(spark.createDataFrame(cells, "matrix_id BIGINT, i BIGINT, j BIGINT, v BIGINT"), 3)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, 1, 1), (1, 2, 1, 2, -1), (1, 3, 1, 3, 1), (2, 1, 3, 3, 4)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hash") == 1
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hash")
