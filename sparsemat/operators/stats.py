@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparsemat.operators.joins import ROWS_PER_TASK, balanced_join
-from sparsemat.operators.products import matmul_element_by_element
+from sparsemat.operators.joins import CELL_PARTS
+from sparsemat.operators.products import joined_by_cell, matmul_element_by_element
 from sparsemat.types import DEC
 
 # HyperLogLog sketch size (log2 of buckets); 2^14 buckets give about 0.8% relative error.
 HLL_LG_K = 14
+# Entries of the left matrix that one task joins with sketches.
+ENTRIES_PER_TASK = 500_000
 
 
 def inner_terms(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,13 +109,7 @@ def product_summaries(pairs: DataFrame, a: DataFrame, b: DataFrame, keys: Sequen
 
 
 def approx_product_nnz(
-    pairs: DataFrame,
-    a: DataFrame,
-    b: DataFrame,
-    keys: Sequence[str],
-    shapes: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
-    key_counts: DataFrame | None = None,
+    pairs: DataFrame, a: DataFrame, b: DataFrame, keys: Sequence[str], entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """Estimated structural cells per pair, without forming the product.
 
@@ -121,14 +117,18 @@ def approx_product_nnz(
     indices; each row ``i`` of A unions the sketches of the rows it touches,
     which estimates how many distinct columns row ``i`` of the product
     reaches. The work is one join of A's entries with one sketch per inner
-    index, so it grows with ``nnz(A)``, not with the number of terms.
+    index, so it grows with ``nnz(A)``, not with the number of terms. All sketches
+    of a row are united in one task, so no union is shuffled. Repeated coordinates change nothing.
     """
     keys = list(keys)
     sketches = b.groupBy(*keys, "k").agg(F.hll_sketch_agg("j", HLL_LG_K).alias("_sk"))
-    bound = None if shapes is None else shapes.select(*keys, F.col("n_rows").alias("_bound"))
-    counts = None if key_counts is None else key_counts.select(*keys, "k", "_nl", F.lit(1).alias("_nr"))
-    touched = balanced_join(a.select(*keys, "i", "k"), sketches, keys + ["k"], rows_per_task, bound, counts)
-    per_row = touched.groupBy(*keys, "i").agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_n"))
+    counts = a.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("_nl")).withColumn("_nr", F.lit(1))
+    # A sketch stands for all columns of its row.
+    whole = sketches.withColumn("j", F.lit(1).cast("bigint"))
+    touched = joined_by_cell(
+        a.select(*keys, "i", "k"), whole, keys, key_counts=counts, rows_per_task=entries_per_task, whole_rows=True
+    )
+    per_row = touched.groupBy(*keys, *CELL_PARTS, "i").agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_n"))
     per_pair = per_row.groupBy(*keys).agg(F.sum("_n").cast("double").alias("est_cells"))
     return pairs.select(*keys).join(per_pair, keys, "left").select(
         *keys, F.coalesce("est_cells", F.lit(0.0)).alias("est_cells")

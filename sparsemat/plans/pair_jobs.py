@@ -217,17 +217,20 @@ def product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.product_summaries(pairs, a, b, PAIR, **bounds)
 
 
+def pair_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requested pairs and the valid cells of their operands, repeated coordinates kept: enough for estimates."""
+    cells, matrices, requests = (read_table(spark, data_dir, name) for name in ("cells", "matrices", "multiply_requests"))
+    pairs = requested_pairs(requests, matrices)
+    return pairs, *tag_operands(pairs, valid_cells(cells_of(pairs, cells), matrices), PAIR)
+
+
 def approx_product_nnz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: estimated number of product cells, from HyperLogLog sketches."""
-    pairs, a, b, bounds = pair_inputs(spark, data_dir)
-    return stats.approx_product_nnz(pairs, a, b, PAIR, **bounds)
+    pairs, a, b = pair_cells(spark, data_dir)
+    return stats.approx_product_nnz(pairs, a, b, PAIR)
 
 
 def approx_hot_inner_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: inner indices carrying about 1% or more of the terms, estimated from sketches."""
-    cells = read_table(spark, data_dir, "cells")
-    matrices = read_table(spark, data_dir, "matrices")
-    requests = read_table(spark, data_dir, "multiply_requests")
-    pairs = requested_pairs(requests, matrices)
-    a, b = tag_operands(pairs, valid_cells(cells_of(pairs, cells), matrices), PAIR)
+    _, a, b = pair_cells(spark, data_dir)
     return stats.approx_hot_inner_indices(a, b, PAIR)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparsemat.operators import cells as cell_ops
+from sparsemat.operators import stats
 from sparsemat.plans import pair_jobs, text_jobs
 from sparsemat.sources.tables import read_table
 from sparsemat.streaming import stream_jobs
@@ -78,3 +79,19 @@ def test_heads_are_taken_before_the_shuffle_and_repeats_add_up(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("Exchange hash") == 1
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hash")
+
+
+def _shuffled_between(df, last, first):
+    """Whether rows are shuffled between the two steps named, ``last`` being the later one."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan[plan.index(last) : plan.index(first)]
+
+
+def test_unions_of_sketches_are_not_shuffled(spark):
+    """Repeated coordinates count once, and a matrix cut into several tasks gives the same estimate."""
+    a = spark.createDataFrame([("x", i, k) for i in range(1, 21) for k in (1, 2, 2)], "m STRING, i BIGINT, k BIGINT")
+    b = spark.createDataFrame([("x", k, j) for k in (1, 2) for j in range(k, k + 9)] * 2, "m STRING, k BIGINT, j BIGINT")
+    pairs = spark.createDataFrame([("x",), ("none",)], "m STRING")
+    found = stats.approx_product_nnz(pairs, a, b, ["m"], entries_per_task=7)
+    assert {r.m: round(r.est_cells) for r in found.collect()} == {"x": 200, "none": 0}
+    assert not _shuffled_between(found, "[hll_union_agg", "[partial_hll_union_agg")
