@@ -142,13 +142,14 @@ def approx_hot_inner_indices(
 
     ``a_cells``/``b_cells`` are valid cells tagged with the pair (repeated
     coordinates allowed): distinct counts per index come from HyperLogLog,
-    so repeated coordinates need no de-duplication shuffle. The default
+    so repeated coordinates need no de-duplication shuffle. A sketch grows with
+    what it counts, so many short columns and rows take little memory. The default
     threshold sits between the 1% that must be reported and the 0.5% that
     must not, leaving room for the sketch error.
     """
     keys = list(keys)
-    na = a_cells.groupBy(*keys, "k").agg(F.approx_count_distinct("i", 0.01).alias("_na"))
-    nb = b_cells.groupBy(*keys, "k").agg(F.approx_count_distinct("j", 0.01).alias("_nb"))
+    na = a_cells.groupBy(*keys, "k").agg(F.hll_sketch_estimate(F.hll_sketch_agg("i", HLL_LG_K)).alias("_na"))
+    nb = b_cells.groupBy(*keys, "k").agg(F.hll_sketch_estimate(F.hll_sketch_agg("j", HLL_LG_K)).alias("_nb"))
     terms = na.join(nb, keys + ["k"]).select(*keys, "k", (F.col("_na") * F.col("_nb")).alias("_t"))
     totals = terms.groupBy(*keys).agg(F.sum("_t").alias("_total"))
     share = (F.col("_t") / F.col("_total")).cast("double")

@@ -95,3 +95,11 @@ def test_unions_of_sketches_are_not_shuffled(spark):
     found = stats.approx_product_nnz(pairs, a, b, ["m"], entries_per_task=7)
     assert {r.m: round(r.est_cells) for r in found.collect()} == {"x": 200, "none": 0}
     assert not _shuffled_between(found, "[hll_union_agg", "[partial_hll_union_agg")
+
+
+def test_short_rows_and_columns_take_small_sketches(spark):
+    a = spark.createDataFrame([("x", i, k) for k in (1, 2) for i in range(k * 30)] * 2, "m STRING, i BIGINT, k BIGINT")
+    b = spark.createDataFrame([("x", k, j) for k in (1, 2) for j in range(10)], "m STRING, k BIGINT, j BIGINT")
+    found = stats.approx_hot_inner_indices(a, b, ["m"])
+    assert {r.k: round(r.share, 2) for r in found.collect()} == {1: 0.33, 2: 0.67}
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
